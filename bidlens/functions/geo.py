@@ -8,7 +8,7 @@ read five bits at a time through the geohash alphabet. No Python UDF is used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import col_of
@@ -33,7 +33,10 @@ _SPREAD_STEPS = [
 
 
 def parse_coordinate(c: Column | str, bound: float) -> Column:
-    """The coordinate as a double when it is a decimal number within [-bound, bound], else NULL."""
+    """The coordinate as a double when it is a decimal number within [-bound, bound], else NULL.
+
+    Use on an attribute: the value is referenced three times.
+    """
     c = col_of(c)
     value = F.trim(c, F.lit(" \t\n\u000b\f\r")).try_cast("double")
     ok = c.rlike(_DECIMAL_PATTERN) & (value >= -bound) & (value <= bound)
@@ -59,17 +62,26 @@ def _spread_bits(v: Column) -> Column:
     return v
 
 
-def geohash8(lat: Column, long: Column) -> Column:
-    """8-character geohash of parsed (lat, long) doubles; NULL when either is NULL."""
-    x = _grid_index(long, 180.0, 360.0)
-    y = _grid_index(lat, 90.0, 180.0)
-    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
+def with_geohash(df: DataFrame, lat: str, long: str, out: str = "geohash") -> DataFrame:
+    """Adds the 8-character geohash of the parsed (lat, long) double columns; NULL when either is NULL.
+
+    Built in stages (grid indexes, Morton code, characters) so each stage reads
+    attributes of the one before: every sub-expression is evaluated once per
+    row and the generated code stays small.
+    """
+    gx, gy, code = f"{out}_gx", f"{out}_gy", f"{out}_code"
+    staged = df.withColumns({
+        gx: _grid_index(F.col(long), 180.0, 360.0),
+        gy: _grid_index(F.col(lat), 90.0, 180.0),
+    })
+    staged = staged.withColumn(code, F.shiftleft(_spread_bits(F.col(gx)), 1).bitwiseOR(_spread_bits(F.col(gy))))
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
-        F.substring(alphabet, F.shiftright(code, 35 - 5 * k).bitwiseAND(F.lit(31)) + 1, 1)
+        F.substring(alphabet, F.shiftright(F.col(code), 35 - 5 * k).bitwiseAND(F.lit(31)) + 1, 1)
         for k in range(8)
     ]
-    return F.when(lat.isNotNull() & long.isNotNull(), F.concat(*chars))
+    cell = F.when(F.col(lat).isNotNull() & F.col(long).isNotNull(), F.concat(*chars))
+    return staged.withColumn(out, cell).drop(gx, gy, code)
 
 
 def in_service_area(lat: Column, long: Column, box: tuple[float, float, float, float]) -> Column:

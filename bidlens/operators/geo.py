@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.geo import geohash8, in_service_area, parse_lat, parse_long
+from bidlens.functions.geo import in_service_area, parse_lat, parse_long, with_geohash
 from bidlens.workspace import bounded_broadcast
 
 # Service area in which cells are geocoded: (lat_min, lat_max, long_min, long_max), strict bounds.
@@ -24,8 +24,8 @@ RESPONSE_SUFFIX = ")"
 
 def with_geo_cells(log: DataFrame) -> DataFrame:
     """Adds parsed ``_lat`` / ``_long`` doubles and the ``geohash`` cell (NULL unless both are valid)."""
-    with_coords = log.withColumn("_lat", parse_lat("lat")).withColumn("_long", parse_long("long"))
-    return with_coords.withColumn("geohash", geohash8(F.col("_lat"), F.col("_long")))
+    with_coords = log.withColumns({"_lat": parse_lat("lat"), "_long": parse_long("long")})
+    return with_geohash(with_coords, "_lat", "_long", "geohash")
 
 
 def assign_geo_cells(log: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.operators.identity import filter_identified, with_user
+from bidlens.operators.sketches import approx_distinct
 
 
 def profile_counts(tagged: DataFrame, user: str = "user_id", tags: str = "tags") -> DataFrame:
@@ -53,16 +54,16 @@ def audience_size_by_tag(profiles: DataFrame) -> DataFrame:
     )
 
 
-def approx_audience_size_by_tag(tagged: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_audience_size_by_tag(tagged: DataFrame) -> DataFrame:
     """Estimated distinct users per tag, straight from tagged events.
 
     Skips the exact (user, tag) de-duplication shuffle: each task keeps one
-    HyperLogLog++ sketch per tag and only sketches cross the network.
+    HLL sketch per tag and only sketches cross the network.
     """
     return (
         tagged.select("user_id", F.explode("tags").alias("tag"))
         .groupBy("tag")
-        .agg(F.approx_count_distinct("user_id", relative_error).cast("double").alias("approx_users"))
+        .agg(approx_distinct("user_id").alias("approx_users"))
     )
 
 
