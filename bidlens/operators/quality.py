@@ -55,25 +55,32 @@ def column_quality_report(log: DataFrame, fields=LOG_FIELDS) -> DataFrame:
     )
 
 
+def _bad_field(field, kind):
+    return (
+        F.when(kind == "int", ~is_valid_int_field(field))
+        .when(kind == "double", ~is_valid_double_field(field))
+        .otherwise(F.lit(False))
+    )
+
+
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``field_count`` and ``reason`` (NULL for a good line) to raw lines.
 
     Reasons, first that applies: 'empty', 'short' (< 85 fields), 'long'
     (> 85), 'bad_number' (a field at a number position that is not a valid
     int / double). Every line is judged on its own.
+
+    The number check is one higher-order ``exists`` over the fields zipped
+    with the layout's types, so the split line is referenced once however
+    many positions are checked, even after filters are pushed below it.
     """
     text = strip_one_cr(value)
     fields = split_keep_empty(text, ",")
+    kinds = F.array(*[F.lit(kind) for _, kind in LOG_FIELDS])
     with_fields = lines.withColumn("_f", fields).withColumn("field_count", F.size("_f"))
-    bad = None
-    for i, (_, kind) in enumerate(LOG_FIELDS):
-        if kind == "string":
-            continue
-        f = F.get(F.col("_f"), i)
-        ok = is_valid_int_field(f) if kind == "int" else is_valid_double_field(f)
-        bad = ~ok if bad is None else (bad | ~ok)
+    bad = F.exists(F.arrays_zip(F.col("_f").alias("f"), kinds.alias("k")), lambda p: _bad_field(p["f"], p["k"]))
     reason = (
-        F.when(text == "", F.lit("empty"))
+        F.when((F.col("field_count") == 1) & (F.get("_f", 0) == ""), F.lit("empty"))
         .when(F.col("field_count") < FIELD_COUNT, F.lit("short"))
         .when(F.col("field_count") > FIELD_COUNT, F.lit("long"))
         .when(bad, F.lit("bad_number"))

@@ -123,18 +123,25 @@ def approx_audience_size_by_tag(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unified_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag profiles per person, merging device identities linked through shared events."""
+    """Tag profiles per person, merging device identities linked through shared events.
+
+    Weights are first counted per (user, tag), so the join to the person of
+    each user moves one row per user and tag, not one per event, and a hot
+    identity shared by many devices is collapsed before any shuffle.
+    """
     out = run_dir(spark, "unified_user_profiles")
     log = inputs.log(spark, data_dir)
     components = materialize(
         graph.identity_components(identity.with_identities(log.select(*IDENTITY_COLUMNS))),
         f"{out}/components",
     )
-    users = profiles.identified_users(log)
-    tagged = tags.event_tags(users, inputs.dictionary(spark, data_dir), inputs.stop_words(spark, data_dir))
+    per_user = identified_profile_counts(spark, data_dir)
     person = components.select(F.col("identity").alias("user_id"), F.col("component_id").alias("person_id"))
-    with_person = tagged.join(person, "user_id")
-    return profiles.profile_counts(with_person, user="person_id").withColumnRenamed("user_id", "person_id")
+    return (
+        per_user.join(person, "user_id")
+        .groupBy("person_id", "tag")
+        .agg(F.sum("weight").cast("long").alias("weight"))
+    )
 
 
 def user_profiles_geo_job(spark: SparkSession, data_dir: str) -> DataFrame:

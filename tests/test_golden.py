@@ -255,3 +255,18 @@ def test_text_renderings(spark, funnel_log):
 
 def test_layout_has_85_columns():
     assert len(LOG_COLUMNS) == 85 and len(set(LOG_COLUMNS)) == 85
+
+
+def test_quarantine_reasons(spark):
+    from bidlens.operators.quality import quarantine
+
+    good = raw_line({0: "s", 1: "+12", 9: " 1.5e3 ", 41: "NaN", 44: "-Infinity"})
+    lines = [
+        "", ",,,", "a,b\r", good, good + ",extra", raw_line({1: " 1"}), raw_line({1: "2147483648"}),
+        raw_line({9: "1d"}), raw_line({9: "inf"}), raw_line({16: "x y"}), good + "\r",
+    ]
+    bad, ok = quarantine(line_frame(spark, lines))
+    got = {r.line_id: (r.reason, r.field_count) for r in bad.collect()}
+    assert got == {0: ("empty", 1), 1: ("short", 4), 2: ("short", 2), 4: ("long", 86), 5: ("bad_number", 85),
+                   6: ("bad_number", 85), 7: ("bad_number", 85), 8: ("bad_number", 85)}
+    assert sorted(r.line_id for r in ok.collect()) == [3, 9, 10]
