@@ -6,16 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import not_blank
-from bidlens.layout import IDENTITY_PRIORITY
+from bidlens.layout import IDENTITY_PRIORITY, IDENTITY_PRIORITY_NORMALIZED
 
 ANONYMOUS_PREFIX = "ANON:"
 
 
-def identity_list() -> Column:
-    """Every non-blank identity of the row, upper-cased and prefixed, in priority order."""
+def identity_list(normalize: bool = False) -> Column:
+    """Every non-blank identity of the row, upper-cased and prefixed, in priority order.
+
+    By default the sha1 digest of androidid shares the prefix of imeisha1, so
+    the two can name one user; ``normalize`` gives it a prefix of its own.
+    """
+    order = IDENTITY_PRIORITY_NORMALIZED if normalize else IDENTITY_PRIORITY
     items = [
         F.when(not_blank(c), F.concat(F.lit(prefix), F.upper(F.col(c))))
-        for c, prefix in IDENTITY_PRIORITY
+        for c, prefix in order
     ]
     return F.array_compact(F.array(*items))
 

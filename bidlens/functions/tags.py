@@ -17,7 +17,6 @@ from bidlens.functions.text import is_blank, jvm_trim, not_blank, split_keep_emp
 
 # Default names used when no name is known.
 UNKNOWN_SLOT_TYPE = "未知类型"
-UNKNOWN_APP_FOR_TAGS = "未知appName"
 UNKNOWN_KEYWORDS_TAG = "K未知"
 
 # Operating system codes: client 1, 2, 3, anything else.
@@ -54,7 +53,7 @@ def ad_slot_name_tags(c: Column | str = "adspacetypename") -> Column:
 
 
 def app_tags(resolved_name: Column) -> Column:
-    """'APP ' + the resolved app name (see operators.apps.app_name_for_tags)."""
+    """'APP ' + the resolved app name (see operators.apps.filled_name)."""
     return _one(F.concat(F.lit("APP "), resolved_name))
 
 
@@ -90,11 +89,13 @@ def carrier_name(c: Column | str = "ispname") -> Column:
     return F.when(trimmed.isin([name for name, _ in CARRIER_CODES]), trimmed)
 
 
-def carrier_tags(c: Column | str = "ispname") -> Column:
+def carrier_tags(c: Column | str = "ispname", normalize: bool = False) -> Column:
+    """Carrier code after stripping control and space characters; ``normalize`` drops the codes' trailing space."""
     trimmed = jvm_trim(F.col(c) if isinstance(c, str) else c)
-    expr = F.lit(CARRIER_OTHER)
+    fix = (lambda code: code.strip()) if normalize else (lambda code: code)
+    expr = F.lit(fix(CARRIER_OTHER))
     for name, code in reversed(CARRIER_CODES):
-        expr = F.when(trimmed == name, F.lit(code)).otherwise(expr)
+        expr = F.when(trimmed == name, F.lit(fix(code))).otherwise(expr)
     return _one(expr)
 
 
@@ -132,9 +133,13 @@ def region_tags(province: Column | str = "provincename", city: Column | str = "c
     ))
 
 
-def business_area_tags(business: Column) -> Column:
-    """'Q' + the whole area text, not split; no area gives the bare 'Q'."""
-    return _one(F.concat(F.lit("Q"), F.coalesce(business, F.lit(""))))
+def business_area_tags(business: Column, normalize: bool = False) -> Column:
+    """'Q' + the whole area text, not split; no area gives the bare 'Q' (none with ``normalize``)."""
+    text = F.coalesce(business, F.lit(""))
+    tag = F.concat(F.lit("Q"), text)
+    if normalize:
+        return F.array_compact(F.array(F.when(text != "", tag)))
+    return _one(tag)
 
 
 def merge_tags(*tag_arrays: Column) -> Column:

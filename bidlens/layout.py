@@ -61,6 +61,11 @@ IDENTITY_PRIORITY: list[tuple[str, str]] = [
 ]
 IDENTITY_COLUMNS: list[str] = [c for c, _ in IDENTITY_PRIORITY]
 
+# The same order with the shared prefix corrected, for callers who opt into normalisation.
+IDENTITY_PRIORITY_NORMALIZED: list[tuple[str, str]] = [
+    (c, "ADS:" if c == "androididsha1" else p) for c, p in IDENTITY_PRIORITY
+]
+
 # Names of the eleven funnel metrics in report order.
 FUNNEL_METRICS: list[str] = [
     "raw_requests", "valid_requests", "ad_requests", "bids", "wins", "impressions",

@@ -16,19 +16,19 @@ from bidlens.functions.text import not_blank
 from bidlens.layout import IDENTITY_COLUMNS
 
 
-def with_identities(log: DataFrame) -> DataFrame:
-    """Adds ``ids``: every non-blank identity, normalised, in priority order."""
-    return log.withColumn("ids", identity_list())
+def with_identities(log: DataFrame, normalize: bool = False) -> DataFrame:
+    """Adds ``ids``: every non-blank identity, upper-cased and prefixed, in priority order."""
+    return log.withColumn("ids", identity_list(normalize))
 
 
-def with_user(log: DataFrame, session: str = "sessionid") -> DataFrame:
+def with_user(log: DataFrame, session: str = "sessionid", normalize: bool = False) -> DataFrame:
     """Adds ``ids``, ``user_id`` and ``anonymous``.
 
     ``user_id`` is the first identity; a row with none gets 'ANON:' plus the MD5
     of its session id, so equal sessions share one anonymous user and retries
     give the same key.
     """
-    with_ids = with_identities(log)
+    with_ids = with_identities(log, normalize)
     return with_ids.withColumn("user_id", user_key(F.col("ids"), F.col(session))).withColumn(
         "anonymous", F.size("ids") == 0
     )

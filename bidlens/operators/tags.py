@@ -8,7 +8,7 @@ keywords, regrouped per event.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from bidlens.workspace import bounded_broadcast, collect_bounded
 # Largest stop list held in the plan as a literal array.
 STOP_LIST_LITERAL_LIMIT = 10_000
 
-Tagger = Callable[[], Column]
-
 
 def stop_word_list(stop_words: DataFrame) -> list[str] | None:
     """The stop words when there are at most STOP_LIST_LITERAL_LIMIT, else None."""
@@ -29,16 +27,20 @@ def stop_word_list(stop_words: DataFrame) -> list[str] | None:
 
 
 def builtin_taggers(app_name: Column, stop_words: Sequence[str] | None,
-                    with_keywords: bool = True) -> list[Column]:
-    """The built-in taggers of an event: slot, app, channel, device, keyword and region tags."""
+                    with_keywords: bool = True, normalize: bool = False) -> list[Column]:
+    """The built-in taggers of an event: slot, app, channel, device, keyword and region tags.
+
+    ``normalize`` trims the network name before matching and drops the
+    trailing space of network and carrier codes.
+    """
     cols = [
         T.ad_slot_type_tags(),
         T.ad_slot_name_tags(),
         T.app_tags(app_name),
         T.channel_tags(),
         T.os_tags(),
-        T.network_tags(),
-        T.carrier_tags(),
+        T.network_tags(normalize=normalize),
+        T.carrier_tags(normalize=normalize),
     ]
     if with_keywords:
         cols.append(T.keyword_tags("keywords", stop_words))
@@ -60,13 +62,13 @@ def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, row_key: str) -
 
 
 def event_tags(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
-               out: str = "tags", extra: Sequence[Column] = ()) -> DataFrame:
+               out: str = "tags", extra: Sequence[Column] = (), normalize: bool = False) -> DataFrame:
     """Adds the merged, sorted tags of every event (one output row per input row)."""
     named = with_dictionary_name(log, dictionary)
     app_name = filled_name(F.col("_dict_name"), UNKNOWN_APP_FROM_STORE, False)
     stop = stop_word_list(stop_words)
     if stop is not None:
-        tagged = tag_events(named, builtin_taggers(app_name, stop) + list(extra), out)
+        tagged = tag_events(named, builtin_taggers(app_name, stop, normalize=normalize) + list(extra), out)
         return tagged.drop("_dict_name")
     # Large stop list: key rows, tag keywords by join, and merge back on the key.
     keyed = named.withColumn("_row", F.monotonically_increasing_id())
@@ -74,7 +76,8 @@ def event_tags(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
     joined = keyed.join(kw, "_row", "left")
     null_kw = F.when(F.col("keywords").isNull(), F.array(F.lit(T.UNKNOWN_KEYWORDS_TAG)))
     kw_col = F.coalesce(null_kw, F.col("_kw"), F.array().cast("array<string>"))
-    tagged = tag_events(joined, builtin_taggers(app_name, None, with_keywords=False) + [kw_col] + list(extra), out)
+    taggers = builtin_taggers(app_name, None, with_keywords=False, normalize=normalize)
+    tagged = tag_events(joined, taggers + [kw_col] + list(extra), out)
     return tagged.drop("_dict_name", "_row", "_kw")
 
 

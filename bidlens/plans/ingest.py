@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.eventtime import event_time_text, seconds_since_epoch
 from bidlens.operators import quality
 from bidlens.plans import inputs
+from bidlens.sinks.files import write_log
 from bidlens.sources.raw_log import parse_text_lines
 from bidlens.workspace import run_dir
 
@@ -21,14 +22,14 @@ LATE_AFTER_SECONDS = 3600
 def ingest_raw_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines through the text ingest, written as the typed log."""
     out = f"{run_dir(spark, 'ingest_raw_log_text')}/log"
-    inputs.raw_log_text(spark, data_dir).write.mode("overwrite").parquet(out)
+    write_log(inputs.raw_log_text(spark, data_dir), out)
     return spark.read.parquet(out)
 
 
 def ingest_raw_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines through the CSV ingest, written as the typed log."""
     out = f"{run_dir(spark, 'ingest_raw_log_csv')}/log"
-    inputs.raw_log_csv(spark, data_dir).write.mode("overwrite").parquet(out)
+    write_log(inputs.raw_log_csv(spark, data_dir), out)
     return spark.read.parquet(out)
 
 

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def write_log(log: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Stores the typed log as Parquet, optionally partitioned (for partition pruning on read)."""
+    writer = log.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def write_json_partitioned(df: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                            mode: str = "errorifexists") -> None:
     """JSON lines in one folder per key combination, rows ordered within each file.
@@ -42,6 +50,11 @@ def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None
     lines.write.mode(mode).text(path)
 
 
+def show_lines(lines: DataFrame, n: int = 20) -> None:
+    """Prints the first ``n`` text lines to the console (for inspecting small reports)."""
+    lines.show(n, truncate=False)
+
+
 def write_text_ordered(lines: DataFrame, path: str, order: Sequence[str], mode: str = "errorifexists") -> None:
     """One text file of lines in the given order; ``order`` columns are dropped."""
     lines.orderBy(*order).coalesce(1).select("value").write.mode(mode).text(path)

@@ -43,6 +43,11 @@ def split_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn(FIELDS, split_keep_empty(strip_one_cr(value), ","))
 
 
+def complete_lines(lines: DataFrame, value: str = "value", min_fields: int = FIELD_COUNT) -> DataFrame:
+    """Lines with at least ``min_fields`` comma-separated fields (after one trailing CR is removed)."""
+    return lines.where(F.size(split_keep_empty(strip_one_cr(value), ",")) >= min_fields)
+
+
 def _typed_text_field(i: int, name: str, kind: str):
     raw = F.get(F.col(FIELDS), i)
     if kind == "int":

@@ -20,3 +20,9 @@ def ad_events(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_log_lines")
+
+
+def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Exposes stored tables to SQL as temporary views under their own names."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)

@@ -270,3 +270,21 @@ def test_quarantine_reasons(spark):
     assert got == {0: ("empty", 1), 1: ("short", 4), 2: ("short", 2), 4: ("long", 86), 5: ("bad_number", 85),
                    6: ("bad_number", 85), 7: ("bad_number", 85), 8: ("bad_number", 85)}
     assert sorted(r.line_id for r in ok.collect()) == [3, 9, 10]
+
+
+def test_normalize_option_corrects_codes_prefix_and_bare_area(spark, dictionary):
+    from bidlens.functions import tags as T
+
+    log = log_frame(spark, [{"androididsha1": "ee", "networkmannername": " WIFI", "ispname": "电信 "}])
+    assert identity.with_user(log).first().user_id == "IMS:EE"
+    assert identity.with_user(log, normalize=True).first().user_id == "ADS:EE"
+    stop = spark.createDataFrame([("spam",)], "word string")
+    strict = tags.event_tags(log, dictionary, stop).first().tags
+    fixed = tags.event_tags(log, dictionary, stop, normalize=True).first().tags
+    assert "D00020005 " in strict and "D00030003 " in strict
+    assert "D00020001" in fixed and "D00030003" in fixed
+    areas = spark.createDataFrame([("",), (None,), ("A,B",)], "business string")
+    assert [r.t for r in areas.select(T.business_area_tags(F.col("business")).alias("t")).collect()] == [
+        ["Q"], ["Q"], ["QA,B"]]
+    assert [r.t for r in areas.select(T.business_area_tags(F.col("business"), normalize=True).alias("t")).collect()] == [
+        [], [], ["QA,B"]]
