@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.tags import UNKNOWN_KEYWORDS_TAG, business_area_tags
 from bidlens.layout import IDENTITY_COLUMNS
 from bidlens.operators import graph, identity, profiles, sketches, tags
-from bidlens.operators.geo import lookup_business_area, uncached_cells, with_geo_cells
+from bidlens.operators import geo as geo_ops
 from bidlens.plans import geo as geo_plans
 from bidlens.plans import inputs
 from bidlens.sinks import files, render
@@ -154,10 +154,10 @@ def user_profiles_geo_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "user_profiles_geo_job")
     log = inputs.log(spark, data_dir)
     cache = inputs.area_cache(spark, data_dir)
-    uncached_cells(log, cache).write.mode("overwrite").parquet(f"{out}/uncached_cells")
+    geo_ops.uncached_cells(log, cache).write.mode("overwrite").parquet(f"{out}/uncached_cells")
     refreshed = geo_plans.refresh_and_store_cache(spark, data_dir, f"{out}/area_cache")
-    cells = with_geo_cells(identity.with_user(log)).drop("_lat", "_long")
-    with_area = lookup_business_area(cells, refreshed)
+    cells = geo_ops.assign_geo_cells(identity.with_user(log))
+    with_area = geo_ops.lookup_business_area(cells, refreshed)
     tagged = tags.event_tags(with_area, inputs.dictionary(spark, data_dir), inputs.stop_words(spark, data_dir),
                              extra=[business_area_tags(F.col("business"))])
     result = materialize(profiles.profile_counts(tagged), f"{out}/rows")
