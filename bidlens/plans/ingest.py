@@ -52,7 +52,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = inputs.raw_log_csv(spark, data_dir)
     day = F.regexp_extract("file_name", _FILE_HOUR_PATTERN, 1)
     hour = F.regexp_extract("file_name", _FILE_HOUR_PATTERN, 2)
-    start_text = F.when(day != "", F.concat(day, F.lit(" "), hour, F.lit(":00:00")))
+    start_text = event_time_text(F.when(day != "", F.concat(day, F.lit(" "), hour, F.lit(":00:00"))))
     event = event_time_text("requestdate")
     lag = seconds_since_epoch(start_text) - seconds_since_epoch(event)
     late = event.isNotNull() & start_text.isNotNull() & (lag > LATE_AFTER_SECONDS)

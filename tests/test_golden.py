@@ -288,3 +288,23 @@ def test_normalize_option_corrects_codes_prefix_and_bare_area(spark, dictionary)
         ["Q"], ["Q"], ["QA,B"]]
     assert [r.t for r in areas.select(T.business_area_tags(F.col("business"), normalize=True).alias("t")).collect()] == [
         [], [], ["QA,B"]]
+
+
+def test_late_arrival_report(spark, out_dir):
+    from bidlens.plans import ingest
+
+    def line(t):
+        return raw_line({0: "s", 11: t})
+
+    rows = [
+        (0, "adlog-2026-03-02-05-p01.log", line("2026-03-02 04:00:00")),  # exactly one hour: not late
+        (1, "adlog-2026-03-02-05-p01.log", line("2026-03-02 03:59:59")),  # late by 3601 s
+        (2, "adlog-2026-03-02-05-p01.log", line("2026/02/28 05:00:00")),  # late by two days
+        (3, "adlog-2026-03-02-05-p01.log", line("2026-02-30 01:00:00")),  # not a valid time
+        (4, "adlog-2026-03-02-05-p01.log", ""),  # blank: not a parsed row
+        (5, "adlog-2026-03-02-06-p02.log", line("2026-03-02 06:10:00")),
+    ]
+    table = spark.createDataFrame(rows, "line_id bigint, file_name string, value string")
+    table.write.parquet(f"{out_dir}/raw_log_lines.parquet")
+    got = {r.file_name: tuple(r)[1:] for r in ingest.late_arrival_report(spark, out_dir).collect()}
+    assert got == {"adlog-2026-03-02-05-p01.log": (4, 2, 2 * 86400), "adlog-2026-03-02-06-p02.log": (1, 0, None)}

@@ -121,3 +121,38 @@ def test_components_fail_loudly_when_rounds_run_out(spark, rounds):
     nodes = df.select(F.explode("ids").alias("identity"))
     with pytest.raises(RuntimeError):
         graph.connected_components(nodes, graph.star_edges(df), max_rounds=rounds)
+
+
+def test_unified_profiles_match_brute_force(spark, sf001):
+    components = union_find_components([r.ids for r in profile_jobs.device_identities(spark, sf001).collect()])
+    expected: dict[tuple[str, str], int] = {}
+    for r in profile_jobs.identified_profile_counts(spark, sf001).collect():
+        key = (components[r.user_id][0], r.tag)
+        expected[key] = expected.get(key, 0) + r.weight
+    got = {(r.person_id, r.tag): r.weight for r in profile_jobs.unified_user_profiles(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_nested_profiles_hold_the_long_rows(spark, sf001):
+    rows = profile_jobs.identified_profile_counts(spark, sf001).collect()
+    expected: dict[str, dict[str, int]] = {}
+    for r in rows:
+        expected.setdefault(r.user_id, {})[r.tag] = r.weight
+    got = {r.user_id: (dict(r.profile), r.tag_count) for r in profile_jobs.user_profile_nested(spark, sf001).collect()}
+    assert got == {u: (p, len(p)) for u, p in expected.items()}
+
+
+def test_stored_winprice_quantiles_within_tolerance(spark, sf001):
+    values: dict = {}
+    for r in spark.read.parquet(f"{sf001}/ad_events.parquet").where("iswin = 1 AND winprice IS NOT NULL").collect():
+        values.setdefault(r.provincename, []).append(r.winprice)
+    got = {r.provincename: r for r in profile_jobs.winprice_quantiles_by_province(spark, sf001).collect()}
+    assert set(got) == set(values)
+    for p, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[p].wins == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            exact_rank = next(i for i in range(n) if i + 1 >= q * n)
+            est_rank = sum(1 for v in vs if v <= got[p][col]) - 1
+            assert abs(est_rank - exact_rank) <= 0.01 * n or _within(got[p][col], vs[exact_rank])
