@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.eventtime import event_time_text
@@ -40,22 +40,22 @@ def filter_identified(log: DataFrame) -> DataFrame:
 
 
 def identity_kind_counts(log: DataFrame) -> DataFrame:
-    """Per identity column: rows it identifies, and rows where it is present at all."""
-    winner = F.col("_winner")
-    kinds = IDENTITY_COLUMNS + ["none"]
-    # One scan and a global aggregate: 16 "won" and 16 "present" counters, then
-    # the single result row is unpivoted into one row per kind.
-    aggs = []
-    for i, k in enumerate(kinds):
-        present = not_blank(k) if k != "none" else (winner == "none")
-        aggs += [F.count_if(winner == k).alias(f"w{i}"), F.count_if(present).alias(f"p{i}")]
-    totals = log.select(*IDENTITY_COLUMNS, winning_identity_column().alias("_winner")).agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("identity_column"), F.col(f"w{i}").alias("event_count"),
-                 F.col(f"p{i}").alias("present_count"))
-        for i, k in enumerate(kinds)
-    ]))
-    return totals.select(rows.alias("r")).select("r.*").where(F.col("event_count") > 0)
+    """Per identity column: rows it identifies, and rows where it is present at all.
+
+    One aggregation grouped by the winning column (at most 16 groups, partial
+    aggregation in every task) counts rows and, per column, rows where it is
+    present; the column totals are then summed over those few rows.
+    """
+    grouped = log.groupBy(winning_identity_column().alias("identity_column")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        *[F.count_if(not_blank(c)).alias(f"p_{c}") for c in IDENTITY_COLUMNS],
+    )
+    everywhere = Window.partitionBy()
+    present = F.lit(None).cast("long")
+    for c in IDENTITY_COLUMNS:
+        present = F.when(F.col("identity_column") == c, F.sum(f"p_{c}").over(everywhere)).otherwise(present)
+    present = F.when(F.col("identity_column") == "none", F.col("event_count")).otherwise(present)
+    return grouped.select("identity_column", "event_count", present.cast("long").alias("present_count"))
 
 
 def device_activity_summary(log: DataFrame) -> DataFrame:
