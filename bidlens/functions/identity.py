@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidlens.functions.text import not_blank
+from bidlens.functions.text import not_blank, optional_item
 from bidlens.layout import IDENTITY_PRIORITY, IDENTITY_PRIORITY_NORMALIZED
 
 ANONYMOUS_PREFIX = "ANON:"
@@ -19,10 +19,10 @@ def identity_list(normalize: bool = False) -> Column:
     """
     order = IDENTITY_PRIORITY_NORMALIZED if normalize else IDENTITY_PRIORITY
     items = [
-        F.when(not_blank(c), F.concat(F.lit(prefix), F.upper(F.col(c))))
+        optional_item(not_blank(c), F.concat(F.lit(prefix), F.upper(F.col(c))))
         for c, prefix in order
     ]
-    return F.array_compact(F.array(*items))
+    return F.concat(*items)
 
 
 def has_identity() -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidlens.functions.text import is_blank, jvm_trim, not_blank, split_keep_empty, utf16_length
+from bidlens.functions.text import is_blank, jvm_trim, not_blank, optional_item, split_keep_empty, utf16_length
 
 # Default names used when no name is known.
 UNKNOWN_SLOT_TYPE = "未知类型"
@@ -127,10 +127,10 @@ def keyword_tags(c: Column | str = "keywords", stop_words: Sequence[str] | None
 def region_tags(province: Column | str = "provincename", city: Column | str = "cityname") -> Column:
     p = F.col(province) if isinstance(province, str) else province
     cty = F.col(city) if isinstance(city, str) else city
-    return F.array_compact(F.array(
-        F.when(not_blank(p), F.concat(F.lit("ZP"), p)),
-        F.when(not_blank(cty), F.concat(F.lit("ZC"), cty)),
-    ))
+    return F.concat(
+        optional_item(not_blank(p), F.concat(F.lit("ZP"), p)),
+        optional_item(not_blank(cty), F.concat(F.lit("ZC"), cty)),
+    )
 
 
 def business_area_tags(business: Column, normalize: bool = False) -> Column:
@@ -138,10 +138,14 @@ def business_area_tags(business: Column, normalize: bool = False) -> Column:
     text = F.coalesce(business, F.lit(""))
     tag = F.concat(F.lit("Q"), text)
     if normalize:
-        return F.array_compact(F.array(F.when(text != "", tag)))
+        return optional_item(text != "", tag)
     return _one(tag)
 
 
 def merge_tags(*tag_arrays: Column) -> Column:
-    """Union of several taggers' outputs: distinct, non-NULL, sorted ascending."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.concat(*tag_arrays))))
+    """Union of several taggers' outputs: distinct and sorted ascending.
+
+    Taggers return arrays without NULL elements (the built-in ones never
+    produce NULL tags), so no compaction pass is needed.
+    """
+    return F.array_sort(F.array_distinct(F.concat(*tag_arrays)))

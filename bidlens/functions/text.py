@@ -48,3 +48,12 @@ def utf16_length(c: Column | str) -> Column:
 def split_keep_empty(c: Column | str, sep_regex: str) -> Column:
     """Splits on every match of the separator, keeping empty and trailing pieces."""
     return F.split(col_of(c), sep_regex, -1)
+
+
+def optional_item(condition: Column, value: Column) -> Column:
+    """A one-element array holding ``value`` when ``condition`` is true, else an empty array.
+
+    Concatenating such arrays builds a list without NULLs and without a
+    higher-order function, so the expression stays in generated code.
+    """
+    return F.when(condition, F.array(value)).otherwise(F.array().cast("array<string>"))
