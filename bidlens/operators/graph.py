@@ -1,8 +1,9 @@
 """Connected components of the identity graph.
 
 Identities that appear on one event are linked. Each event contributes a star
-from its first identity to the others (never all pairs), and components are
-found with the alternating large-star / small-star rounds of Kiveris et al.,
+from its first identity to the others (never all pairs), identities are
+numbered in sorted order, and components are found over the numbers with the
+alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Every round is a
 few aggregations and joins on node keys; the edge set is checkpointed after
 each round to cut the lineage, so a lost executor recomputes one round at
@@ -38,7 +39,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    mins = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
     # Each neighbour v greater than u is re-linked to the smallest node of u's neighbourhood.
     linked = both.where(F.col("v") > F.col("u")).join(mins, "u").select(
         F.col("v").alias("hi"), F.col("m").alias("lo")
@@ -60,25 +61,45 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return centres_with_parent.limit(1).count() == 0
 
 
+def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Runs large-star / small-star rounds until the edges form stars around each component's minimum."""
+    current = edges.checkpoint()
+    for _ in range(max_rounds):
+        if _is_star_forest(current):
+            return current
+        current = _small_star(_large_star(current)).checkpoint()
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(identity, component_id, component_size): component_id is the smallest identity of the component.
 
     ``nodes`` has one column ``identity``; ``edges`` has (hi, lo) with hi > lo.
+    Identities are numbered in sorted order first (a range-partitioned sort,
+    checkpointed so that retries see the same numbers), so the rounds shuffle
+    pairs of longs and the smallest number still names the smallest identity.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    current = edges.checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = _small_star(_large_star(current)).checkpoint()
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    parent = current.select(F.col("hi").alias("identity"), F.col("lo").alias("parent"))
-    labelled = nodes.distinct().join(parent, "identity", "left").select(
-        "identity", F.coalesce("parent", "identity").alias("component_id")
+    numbered = (
+        nodes.distinct().orderBy("identity")
+        .withColumn("node", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    hi = numbered.select(F.col("identity").alias("hi"), F.col("node").alias("hi_node"))
+    lo = numbered.select(F.col("identity").alias("lo"), F.col("node").alias("lo_node"))
+    numeric = edges.join(hi, "hi").join(lo, "lo").select(F.col("hi_node").alias("hi"), F.col("lo_node").alias("lo"))
+    stars = _star_rounds(numeric, max_rounds)
+    parent = stars.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+    labelled = numbered.join(parent, "node", "left").select(
+        "identity", F.coalesce("root", "node").alias("root")
+    )
+    names = numbered.select(F.col("node").alias("root"), F.col("identity").alias("component_id"))
+    sizes = labelled.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    return (
+        labelled.join(sizes, "root")
+        .join(names, "root")
+        .select("identity", "component_id", "component_size")
     )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component_id").select("identity", "component_id", "component_size")
 
 
 def identity_components(with_ids: DataFrame, column: str = "ids") -> DataFrame:
