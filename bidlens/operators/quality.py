@@ -10,48 +10,46 @@ from bidlens.functions.text import split_keep_empty, strip_one_cr
 from bidlens.layout import FIELD_COUNT, LOG_FIELDS
 
 
+def _value_key(name: str, kind: str):
+    """The column's value as text for counting distinct values exactly.
+
+    Numbers never render as '' or with surrounding spaces, so the empty and
+    padded tests below only ever hit string columns. -0.0 and 0.0 are one
+    value, as are all NaNs.
+    """
+    c = F.col(name)
+    if kind == "double":
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def column_quality_report(log: DataFrame, fields=LOG_FIELDS) -> DataFrame:
     """Per column: rows, NULLs, '' values, space-padded values and distinct non-NULL values.
 
-    Counts come from one global aggregate. Exact distinct counts use one
-    long-form (column, value) aggregation, whose map-side combine shrinks
-    low-cardinality columns before the shuffle, instead of one distinct
-    aggregate per column.
+    One scan. Every row becomes one (column, value) pair per column, counted
+    per pair with map-side combining (a column with few values shrinks to a
+    handful of rows per task before the shuffle); a second, small aggregation
+    per column then derives all five figures from those counts.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (name, kind) in enumerate(fields):
-        c = F.col(name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if kind == "string":
-            aggs.append(F.count_if(c == "").alias(f"e{i}"))
-            aggs.append(F.count_if(c.startswith(" ") | c.endswith(" ")).alias(f"p{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"e{i}"))
-            aggs.append(F.lit(0).cast("long").alias(f"p{i}"))
-    totals = log.agg(*aggs)
-    counts = totals.select(F.explode(F.array(*[
-        F.struct(
-            F.lit(i).alias("i"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"),
-            F.col("_rows").alias("row_count"), F.col(f"n{i}").alias("null_count"),
-            F.col(f"e{i}").alias("empty_count"), F.col(f"p{i}").alias("padded_count"),
-        )
-        for i, (name, kind) in enumerate(fields)
+    pairs = log.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _value_key(name, kind).alias("v")) for i, (name, kind) in enumerate(fields)
     ])).alias("r")).select("r.*")
-
-    def as_key(name: str, kind: str):
-        c = F.col(name)
-        if kind == "double":
-            # -0.0 and 0.0 are one value, as are all NaNs.
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        return c.cast("string")
-
-    values = log.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), as_key(name, kind).alias("v")) for i, (name, kind) in enumerate(fields)
-    ])).alias("r")).select("r.*").where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
-    return counts.join(F.broadcast(distinct), "i", "left").select(
-        "column_name", "data_type", "row_count", "null_count", "empty_count", "padded_count",
-        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+    per_value = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    v = F.col("v")
+    per_column = per_value.groupBy("i").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(v == "", F.col("n")).otherwise(0)).alias("empty_count"),
+        F.sum(F.when(v.startswith(" ") | v.endswith(" "), F.col("n")).otherwise(0)).alias("padded_count"),
+        F.count(v).alias("distinct_count"),
+    )
+    names = log.sparkSession.createDataFrame(
+        [(i, name, kind) for i, (name, kind) in enumerate(fields)], "i int, column_name string, data_type string"
+    )
+    return F.broadcast(names).join(per_column, "i", "left").select(
+        "column_name", "data_type",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("row_count", "null_count", "empty_count", "padded_count", "distinct_count")],
     )
 
 
