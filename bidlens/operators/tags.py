@@ -2,8 +2,8 @@
 
 The stop list is a bounded side input. When it is small (checked) it is held
 in the plan as a literal array, so tagging is a pure projection inside the
-scan stage. A larger list is handled exactly by an anti join on exploded
-keywords, regrouped per event.
+scan stage. A larger list is handled exactly by an anti join on the exploded
+words of each distinct keyword list, joined back on the list's text.
 """
 
 from __future__ import annotations
@@ -53,12 +53,25 @@ def tag_events(log: DataFrame, taggers: Sequence[Column], out: str = "tags") ->
     return log.withColumn(out, T.merge_tags(*taggers))
 
 
-def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, row_key: str) -> DataFrame:
-    """(row_key, keyword tags) through an anti join, for a stop list too large to inline."""
-    words = log.select(row_key, F.explode(T.keyword_words("keywords")).alias("word"))
+def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """(keywords, _kw) for every distinct keyword list, stop words removed by an anti join.
+
+    Keyword tags depend only on the keyword text, so each distinct list is
+    tagged once and joined back on its text: deterministic under retries, and
+    a list repeated on many events is processed once.
+    """
+    lists = log.select("keywords").where(F.col("keywords").isNotNull()).distinct()
+    words = lists.select("keywords", F.explode(T.keyword_words("keywords")).alias("word"))
     kept = words.join(bounded_broadcast(stop_words.select("word").distinct()), "word", "left_anti")
-    tagged = kept.groupBy(row_key).agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("_kw"))
-    return tagged
+    tagged = kept.groupBy("keywords").agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("_kw"))
+    return lists.join(tagged, "keywords", "left")
+
+
+def _with_joined_keyword_tags(log: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, Column]:
+    kw = _keyword_tags_by_join(log, stop_words)
+    joined = log.join(kw, log["keywords"].eqNullSafe(kw["keywords"]), "left").drop(kw["keywords"])
+    null_kw = F.when(F.col("keywords").isNull(), F.array(F.lit(T.UNKNOWN_KEYWORDS_TAG)))
+    return joined, F.coalesce(null_kw, F.col("_kw"), F.array().cast("array<string>"))
 
 
 def event_tags(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
@@ -70,15 +83,11 @@ def event_tags(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
     if stop is not None:
         tagged = tag_events(named, builtin_taggers(app_name, stop, normalize=normalize) + list(extra), out)
         return tagged.drop("_dict_name")
-    # Large stop list: key rows, tag keywords by join, and merge back on the key.
-    keyed = named.withColumn("_row", F.monotonically_increasing_id())
-    kw = _keyword_tags_by_join(keyed, stop_words, "_row")
-    joined = keyed.join(kw, "_row", "left")
-    null_kw = F.when(F.col("keywords").isNull(), F.array(F.lit(T.UNKNOWN_KEYWORDS_TAG)))
-    kw_col = F.coalesce(null_kw, F.col("_kw"), F.array().cast("array<string>"))
+    # Large stop list: tag each distinct keyword list by join and attach it by its text.
+    joined, kw_col = _with_joined_keyword_tags(named, stop_words)
     taggers = builtin_taggers(app_name, None, with_keywords=False, normalize=normalize)
     tagged = tag_events(joined, taggers + [kw_col] + list(extra), out)
-    return tagged.drop("_dict_name", "_row", "_kw")
+    return tagged.drop("_dict_name", "_kw")
 
 
 def keyword_tags(log: DataFrame, stop_words: DataFrame, out: str = "tags") -> DataFrame:
@@ -86,9 +95,5 @@ def keyword_tags(log: DataFrame, stop_words: DataFrame, out: str = "tags") -> Da
     stop = stop_word_list(stop_words)
     if stop is not None:
         return log.withColumn(out, F.array_sort(T.keyword_tags("keywords", stop)))
-    keyed = log.withColumn("_row", F.monotonically_increasing_id())
-    kw = _keyword_tags_by_join(keyed, stop_words, "_row")
-    null_kw = F.when(F.col("keywords").isNull(), F.array(F.lit(T.UNKNOWN_KEYWORDS_TAG)))
-    return keyed.join(kw, "_row", "left").withColumn(
-        out, F.array_sort(F.coalesce(null_kw, F.col("_kw"), F.array().cast("array<string>")))
-    ).drop("_row", "_kw")
+    joined, kw_col = _with_joined_keyword_tags(log, stop_words)
+    return joined.withColumn(out, F.array_sort(kw_col)).drop("_kw")

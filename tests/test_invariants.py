@@ -90,3 +90,14 @@ def test_stop_list_join_form_matches_literal_form(spark, sf001, monkeypatch):
 def test_conflicting_dictionary_ids_include_winner(spark, sf001):
     for r in app_jobs.app_dictionary_conflicts(spark, sf001).collect():
         assert r.name_count == len(r.names) >= 2 and r.winning_name in r.names
+
+
+def test_keyword_join_form_matches_literal_form(spark, sf001, monkeypatch):
+    from bidlens.operators import tags
+
+    log = inputs.log(spark, sf001).select("sessionid", "keywords")
+    literal = tags.keyword_tags(log, inputs.stop_words(spark, sf001))
+    monkeypatch.setattr(tags, "STOP_LIST_LITERAL_LIMIT", 1)
+    joined = tags.keyword_tags(log, inputs.stop_words(spark, sf001))
+    assert joined.count() == log.count()
+    assert oracle.spark_rows(literal.select("sessionid", "tags")) == oracle.spark_rows(joined.select("sessionid", "tags"))
