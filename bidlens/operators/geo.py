@@ -66,7 +66,9 @@ def extract_business_areas(responses: DataFrame) -> DataFrame:
     inner = F.expr(
         f"substring(body, {len(RESPONSE_PREFIX) + 1}, length(body) - {len(RESPONSE_PREFIX) + len(RESPONSE_SUFFIX)})"
     )
-    parsed = responses.withColumn("_v", F.when(wrapped, F.try_parse_json(inner)))
+    # The parser tolerates text after a complete value; an answer must be one whole object.
+    whole_object = inner.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
+    parsed = responses.withColumn("_v", F.when(wrapped & whole_object, F.try_parse_json(inner)))
     business = _variant_string("_v", "$.result.business")
     poi_tag = _variant_string("_v", "$.pois[0].tag")
     area = F.coalesce(F.nullif(business, F.lit("")), F.nullif(poi_tag, F.lit("")), F.lit(""))

@@ -308,3 +308,10 @@ def test_late_arrival_report(spark, out_dir):
     table.write.parquet(f"{out_dir}/raw_log_lines.parquet")
     got = {r.file_name: tuple(r)[1:] for r in ingest.late_arrival_report(spark, out_dir).collect()}
     assert got == {"adlog-2026-03-02-05-p01.log": (4, 2, 2 * 86400), "adlog-2026-03-02-06-p02.log": (1, 0, None)}
+
+
+def test_business_area_needs_one_whole_object(spark):
+    bodies = ['renderReverse&&renderReverse({"result":{"business":"A"}} junk)',
+              'renderReverse&&renderReverse( {"result":{"business":"B"}} )']
+    df = spark.createDataFrame([(str(i), i, b) for i, b in enumerate(bodies)], "geohash string, fetched_at long, body string")
+    assert [r.business for r in geo.extract_business_areas(df).orderBy("fetched_at").collect()] == ["", "B"]
