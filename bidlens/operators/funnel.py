@@ -5,7 +5,7 @@ final aggregation around a single shuffle on the grouping keys), never by
 joining per-metric results. Two rule sets exist and disagree on five metrics:
 
 ``sql``
-    The reference rules. A NULL in a condition is false. Money sums skip NULL
+    The rules of the SQL report. A NULL in a condition is false. Money sums skip NULL
     prices, so a money column is NULL only when every row of the group
     qualifies with a NULL price, and 0.0 when none qualifies.
 ``row``

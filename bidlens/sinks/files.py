@@ -1,6 +1,6 @@
 """File outputs: partitioned and ordered JSON lines, text reports, versioned tables.
 
-Save modes follow the jobs' contracts: exports that must not clobber earlier
+Save modes follow what each job promises: exports that must not clobber earlier
 results use ``errorifexists``; reports that are re-run use ``overwrite``;
 day-partitioned reports replace only the partitions present in the new data.
 """

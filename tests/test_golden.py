@@ -146,6 +146,7 @@ def test_app_name_filling(spark, dictionary):
 
 
 def test_identity_resolution(spark):
+    # Device identities made up for the test.
     log = log_frame(spark, [
         {"imei": "ab1", "mac": "x"}, {"mac": "x", "idfasha1": "ff"}, {"imeisha1": "ee"},
         {"androididsha1": "ee"}, {"imei": " "}, {"userid": "only"},
@@ -210,6 +211,7 @@ def test_geohash_cells_and_service_area(spark):
 def test_business_area_extraction(spark):
     def w(x):
         return f"renderReverse&&renderReverse({x})"
+    # Geocoder answers made up for the test, some deliberately broken.
     bodies = [
         w('{"result":{"business":"A,B(x)"}}'),
         w('{"result":{"business":""},"pois":[{"tag":"mall"}]}'),
@@ -260,6 +262,7 @@ def test_layout_has_85_columns():
 def test_quarantine_reasons(spark):
     from bidlens.operators.quality import quarantine
 
+    # Log lines made up for the test, most deliberately malformed.
     good = raw_line({0: "s", 1: "+12", 9: " 1.5e3 ", 41: "NaN", 44: "-Infinity"})
     lines = [
         "", ",,,", "a,b\r", good, good + ",extra", raw_line({1: " 1"}), raw_line({1: "2147483648"}),
@@ -311,6 +314,7 @@ def test_late_arrival_report(spark, out_dir):
 
 
 def test_business_area_needs_one_whole_object(spark):
+    # Answers made up for the test; the first has junk after the object.
     bodies = ['renderReverse&&renderReverse({"result":{"business":"A"}} junk)',
               'renderReverse&&renderReverse( {"result":{"business":"B"}} )']
     df = spark.createDataFrame([(str(i), i, b) for i, b in enumerate(bodies)], "geohash string, fetched_at long, body string")

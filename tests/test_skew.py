@@ -10,6 +10,7 @@ import pytest
 from bidlens.operators import funnel, graph, identity, profiles, tags
 from logrows import log_frame
 
+# A shared placeholder device id of the kind many SDKs send; all rows here are made up for the test.
 JUNK_IMEI = "000000000000000"
 
 
