@@ -1,0 +1 @@
+"""Structured Streaming jobs over raw log files landing in a folder, with restartable state."""

@@ -83,7 +83,6 @@ def test_utf16_length_and_trim(spark):
 
 
 def test_event_time_parsing(spark):
-
     rng = random.Random(17)
     texts = []
     for _ in range(2000):
