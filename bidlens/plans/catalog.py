@@ -50,10 +50,12 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name per app id from the dictionary lines, the latest line winning."""
     return inputs.dictionary(spark, data_dir)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword stop list as a set of exact words."""
     return inputs.stop_words(spark, data_dir)
 
 
@@ -87,10 +89,12 @@ def coerce_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_has_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose app id is neither NULL nor ''."""
     return apps.filter_has_app(inputs.log(spark, data_dir)).select("sessionid", "appid", "appname")
 
 
 def filter_identified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with at least one non-blank device identity."""
     return identity.filter_identified(inputs.log(spark, data_dir)).select("sessionid")
 
 
@@ -121,30 +125,37 @@ def drop_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per province and city."""
     return counts.city_counts(inputs.log(spark, data_dir))
 
 
 def city_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per province and city, read from comma fields 24 and 25."""
     return counts.city_counts_from_lines(inputs.raw_lines(spark, data_dir))
 
 
 def province_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per province."""
     return counts.province_counts(inputs.log(spark, data_dir))
 
 
 def cities_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City counts ordered by province, then city."""
     return counts.city_counts(inputs.log(spark, data_dir)).orderBy("provincename", "cityname")
 
 
 def cities_by_city_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-line city counts ordered by city, then province."""
     return counts.city_counts_from_lines(inputs.raw_lines(spark, data_dir)).orderBy("cityname", "provincename")
 
 
 def provinces_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province counts from fewest events to most."""
     return counts.province_counts(inputs.log(spark, data_dir)).orderBy("event_count", "provincename")
 
 
 def cities_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City counts ordered by province, then count, then city."""
     return counts.city_counts(inputs.log(spark, data_dir)).orderBy("provincename", "event_count", "cityname")
 
 
@@ -195,10 +206,12 @@ def _tagged(spark: SparkSession, data_dir: str, tagger) -> DataFrame:
 
 
 def tag_ad_slot_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad slot type tag of every event."""
     return _tagged(spark, data_dir, T.ad_slot_type_tags())
 
 
 def tag_ad_slot_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad slot name tag of every event."""
     return _tagged(spark, data_dir, T.ad_slot_name_tags())
 
 
@@ -210,32 +223,39 @@ def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel (ad platform id) tag of every event."""
     return _tagged(spark, data_dir, T.channel_tags())
 
 
 def tag_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating-system tag of every event."""
     return _tagged(spark, data_dir, T.os_tags())
 
 
 def tag_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network tag of every event (SDK spelling, trailing spaces kept)."""
     return _tagged(spark, data_dir, T.network_tags())
 
 
 def tag_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier tag of every event."""
     return _tagged(spark, data_dir, T.carrier_tags())
 
 
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword tags of every event."""
     return tags.keyword_tags(inputs.log(spark, data_dir).select("sessionid", "keywords"),
                              inputs.stop_words(spark, data_dir)).select("sessionid", "tags")
 
 
 def tag_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province tag of every event (none when blank)."""
     p = F.col("provincename")
     return _tagged(spark, data_dir, optional_item(not_blank(p), F.concat(F.lit("ZP"), p)))
 
 
 def tag_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City tag of every event (none when blank)."""
     c = F.col("cityname")
     return _tagged(spark, data_dir, optional_item(not_blank(c), F.concat(F.lit("ZC"), c)))
 
