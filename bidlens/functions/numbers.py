@@ -21,9 +21,11 @@ INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # The JVM double parser's grammar: surrounding control/space characters, a sign,
 # NaN, Infinity, or a decimal with optional exponent and optional type suffix.
+# Group 1 is the number without the surrounding characters and the suffix.
+# The suffix may only follow a digit or a point, never NaN or Infinity.
 _JVM_DOUBLE_PATTERN = (
-    r"\A[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))"
-    r"[\x00-\x20]*\z"
+    r"\A[\x00-\x20]*([+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))"
+    r"(?:(?<=[0-9.])[fFdD])?[\x00-\x20]*\z"
 )
 
 # Validation grammar for double fields: a decimal with optional exponent, or
@@ -42,12 +44,8 @@ def jvm_int(c: Column | str) -> Column:
 
 def jvm_double(c: Column | str) -> Column:
     """Double value of a text field, 0.0 when the JVM parser would reject it."""
-    c = col_of(c)
-    stripped = F.regexp_replace(
-        F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", ""), r"(?<=[0-9.])[fFdD]\z", ""
-    )
-    parsed = F.when(c.rlike(_JVM_DOUBLE_PATTERN), stripped.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0))
+    number = F.regexp_extract(col_of(c), _JVM_DOUBLE_PATTERN, 1)
+    return F.coalesce(F.when(number != "", number.try_cast("double")), F.lit(0.0))
 
 
 def is_valid_int_field(c: Column | str) -> Column:

@@ -61,7 +61,8 @@ def test_number_parsing_matches_jvm_rules(spark):
     rng = random.Random(9)
     alphabet = "0123456789+-.eEdDfF xNaInfity\t"
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(4000)]
-    texts += ["2147483647", "-2147483648", "2147483648", "+0", "1e3", ".5", "5.", "NaN", "-Infinity", "1d", "inf"]
+    texts += ["2147483647", "-2147483648", "2147483648", "+0", "1e3", ".5", "5.", "NaN", "-Infinity", "1d", "inf",
+              "NaNd", "Infinityf", "1.d", "1e3d", " -Infinity ", "\t2.5F\t", "d", ".", "+.e1"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select(jvm_int("t").alias("i"), jvm_double("t").alias("d")).collect()
     for t, r in zip(texts, got):
