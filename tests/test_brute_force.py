@@ -45,3 +45,24 @@ def test_late_arrival_report_matches_python(spark, sf001, data_root):
         got = {r.file_name: (r.row_count, r.late_count, r.max_lag_seconds)
                for r in ingest.late_arrival_report(spark, data_dir).collect()}
         assert got == _late_arrivals(data_dir)
+
+
+def test_text_ingest_matches_python(spark, sf001):
+    from bidlens.layout import LOG_FIELDS
+    from bidlens.plans import inputs
+    from test_properties import java_parse_double, java_parse_int
+
+    want = {}
+    for line_id, value in duckdb.sql(f"SELECT line_id, value FROM '{sf001}/raw_log_lines.parquet'").fetchall():
+        line = value[:-1] if value.endswith("\r") else value
+        fields = line.split(",")
+        if len(fields) < 85:
+            continue
+        typed = []
+        for (name, kind), text in zip(LOG_FIELDS, fields):
+            typed.append(java_parse_int(text) if kind == "int" else java_parse_double(text) if kind == "double" else text)
+        want[line_id] = tuple(typed)
+    got = {r[0]: tuple(r[2:]) for r in inputs.raw_log_text(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert all((a != a and b != b) or a == b for a, b in zip(got[k], want[k])), k
