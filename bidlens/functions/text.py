@@ -57,3 +57,15 @@ def optional_item(condition: Column, value: Column) -> Column:
     higher-order function, so the expression stays in generated code.
     """
     return F.when(condition, F.array(value)).otherwise(F.array().cast("array<string>"))
+
+
+def explode_values(c: Column | str) -> Column:
+    """One row per element of the array; callers drop NULL elements with a filter after it.
+
+    A plain ``explode`` makes the optimizer add a non-empty-array filter and
+    push it below the projection that computes the array, evaluating that
+    expression twice per row. The outer form adds no such filter; an empty or
+    NULL array comes out as a single NULL element, which the caller's
+    not-NULL filter removes.
+    """
+    return F.explode_outer(col_of(c))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.geo import in_service_area, parse_lat, parse_long, with_geohash
+from bidlens.functions.text import explode_values
 from bidlens.workspace import bounded_broadcast
 
 # Service area in which cells are geocoded: (lat_min, lat_max, long_min, long_max), strict bounds.
@@ -126,7 +127,8 @@ def business_area_traffic(events_with_area: DataFrame) -> DataFrame:
     """Events and distinct users per business area; the text splits on ',' into areas."""
     pieces = F.array_distinct(F.filter(F.split(F.col("business"), ",", -1), lambda p: p != ""))
     return (
-        events_with_area.select("user_id", F.explode(pieces).alias("area"))
+        events_with_area.select("user_id", explode_values(pieces).alias("area"))
+        .where(F.col("area").isNotNull())
         .groupBy("area")
         .agg(F.count(F.lit(1)).alias("event_count"), F.count_distinct("user_id").alias("user_count"))
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions.text import explode_values
 from bidlens.workspace import ensure_checkpoint_dir
 
 MAX_ROUNDS = 200
@@ -26,8 +27,8 @@ def star_edges(ids: DataFrame, column: str = "ids") -> DataFrame:
     """Undirected edges (hi, lo), hi > lo, from each row's first identity to its others."""
     arr = F.col(column)
     pairs = ids.where(F.size(arr) > 1).select(
-        F.get(arr, 0).alias("a"), F.explode(F.slice(arr, 2, F.size(arr))).alias("b")
-    )
+        F.get(arr, 0).alias("a"), explode_values(F.slice(arr, 2, F.size(arr))).alias("b")
+    ).where(F.col("b").isNotNull())
     return (
         pairs.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
@@ -104,5 +105,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
 def identity_components(with_ids: DataFrame, column: str = "ids") -> DataFrame:
     """Components over the identity lists of events."""
-    nodes = with_ids.select(F.explode(column).alias("identity"))
+    nodes = with_ids.select(explode_values(column).alias("identity")).where(F.col("identity").isNotNull())
     return connected_components(nodes, star_edges(with_ids, column))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlens.functions.text import explode_values
 from bidlens.operators.identity import filter_identified, with_user
 from bidlens.operators.sketches import approx_distinct
 
@@ -18,7 +19,8 @@ from bidlens.operators.sketches import approx_distinct
 def profile_counts(tagged: DataFrame, user: str = "user_id", tags: str = "tags") -> DataFrame:
     """(user_id, tag, weight) from events carrying a user key and a tag array."""
     return (
-        tagged.select(F.col(user).alias("user_id"), F.explode(tags).alias("tag"))
+        tagged.select(F.col(user).alias("user_id"), explode_values(tags).alias("tag"))
+        .where(F.col("tag").isNotNull())
         .groupBy("user_id", "tag")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
@@ -61,7 +63,8 @@ def approx_audience_size_by_tag(tagged: DataFrame) -> DataFrame:
     HLL sketch per tag and only sketches cross the network.
     """
     return (
-        tagged.select("user_id", F.explode("tags").alias("tag"))
+        tagged.select("user_id", explode_values("tags").alias("tag"))
+        .where(F.col("tag").isNotNull())
         .groupBy("tag")
         .agg(approx_distinct("user_id").alias("approx_users"))
     )
@@ -70,8 +73,8 @@ def approx_audience_size_by_tag(tagged: DataFrame) -> DataFrame:
 def keyword_frequency(tagged: DataFrame, unknown_tag: str) -> DataFrame:
     """Events and distinct users per keyword tag, leaving out the unknown-keywords tag."""
     return (
-        tagged.select("user_id", F.explode("tags").alias("tag"))
-        .where(F.col("tag") != unknown_tag)
+        tagged.select("user_id", explode_values("tags").alias("tag"))
+        .where(F.col("tag").isNotNull() & (F.col("tag") != unknown_tag))
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("event_count"), F.count_distinct("user_id").alias("user_count"))
     )

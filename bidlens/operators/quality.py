@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import is_valid_double_field, is_valid_int_field
-from bidlens.functions.text import split_keep_empty, strip_one_cr
+from bidlens.functions.text import explode_values, split_keep_empty, strip_one_cr
 from bidlens.layout import FIELD_COUNT, LOG_FIELDS
 
 
@@ -31,7 +31,7 @@ def column_quality_report(log: DataFrame, fields=LOG_FIELDS) -> DataFrame:
     handful of rows per task before the shuffle); a second, small aggregation
     per column then derives all five figures from those counts.
     """
-    pairs = log.select(F.explode(F.array(*[
+    pairs = log.select(explode_values(F.array(*[
         F.struct(F.lit(i).alias("i"), _value_key(name, kind).alias("v")) for i, (name, kind) in enumerate(fields)
     ])).alias("r")).select("r.*")
     per_value = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))

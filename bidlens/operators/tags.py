@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions import tags as T
+from bidlens.functions.text import explode_values
 from bidlens.operators.apps import UNKNOWN_APP_FROM_STORE, filled_name, with_dictionary_name
 from bidlens.workspace import bounded_broadcast, collect_bounded
 
@@ -61,7 +62,8 @@ def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     a list repeated on many events is processed once.
     """
     lists = log.select("keywords").where(F.col("keywords").isNotNull()).distinct()
-    words = lists.select("keywords", F.explode(T.keyword_words("keywords")).alias("word"))
+    words = lists.select("keywords", explode_values(T.keyword_words("keywords")).alias("word")).where(
+        F.col("word").isNotNull())
     kept = words.join(bounded_broadcast(stop_words.select("word").distinct()), "word", "left_anti")
     tagged = kept.groupBy("keywords").agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("_kw"))
     return lists.join(tagged, "keywords", "left")
