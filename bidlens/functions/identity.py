@@ -50,5 +50,10 @@ def anonymous_key(key: Column) -> Column:
 
 
 def user_key(ids: Column, session: Column) -> Column:
-    """The first identity, or the anonymous key of the session when there is none."""
-    return F.coalesce(F.get(ids, 0), anonymous_key(session))
+    """The first identity, or the anonymous key of the session when there is none.
+
+    Never NULL (a row with neither gets the bare prefix), so joins on the key
+    need no inferred not-NULL filter, which would be pushed down and rebuild
+    the identity list a second time per row.
+    """
+    return F.coalesce(F.get(ids, 0), anonymous_key(session), F.lit(ANONYMOUS_PREFIX))

@@ -26,8 +26,9 @@ MAX_ROUNDS = 200
 def star_edges(ids: DataFrame, column: str = "ids") -> DataFrame:
     """Undirected edges (hi, lo), hi > lo, from each row's first identity to its others."""
     arr = F.col(column)
-    pairs = ids.where(F.size(arr) > 1).select(
-        F.get(arr, 0).alias("a"), explode_values(F.slice(arr, 2, F.size(arr))).alias("b")
+    # No filter on the list itself: it would be pushed below the projection that builds it.
+    pairs = ids.select(
+        F.get(arr, 0).alias("a"), explode_values(F.slice(arr, 2, F.greatest(F.size(arr), F.lit(1)))).alias("b")
     ).where(F.col("b").isNotNull())
     return (
         pairs.where(F.col("a") != F.col("b"))
