@@ -41,8 +41,14 @@ def known_areas(cache: DataFrame) -> DataFrame:
 def uncached_cells(log: DataFrame, cache: DataFrame, box=SERVICE_AREA) -> DataFrame:
     """Cells inside the service area without a known area, one smallest (lat, long) point each."""
     cells = with_geo_cells(log.select("lat", "long"))
-    inside = cells.where(F.col("geohash").isNotNull() & in_service_area(F.col("_lat"), F.col("_long"), box))
-    points = inside.groupBy("geohash").agg(F.min(F.struct("_lat", "_long")).alias("p"))
+    inside = in_service_area(F.col("_lat"), F.col("_long"), box)
+    # The box test sits inside the aggregate: a filter on the derived columns
+    # would be pushed below the projection and parse the coordinates twice.
+    points = (
+        cells.groupBy("geohash")
+        .agg(F.min(F.when(inside, F.struct("_lat", "_long"))).alias("p"))
+        .where(F.col("p").isNotNull())
+    )
     known = bounded_broadcast(known_areas(cache).select("geohash"))
     return points.join(known, "geohash", "left_anti").select(
         "geohash", F.col("p._lat").alias("lat"), F.col("p._long").alias("long")
