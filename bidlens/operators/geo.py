@@ -118,10 +118,13 @@ def lookup_business_area(cells: DataFrame, cache: DataFrame) -> DataFrame:
 
 def geo_cell_density(cells_with_users: DataFrame, cache: DataFrame) -> DataFrame:
     """Events and distinct users per cell, flagged when the cache knows the cell's area."""
+    # Rows without a cell form one group whose non-NULL count is 0; dropping it
+    # after the aggregate keeps the filter from being pushed below the
+    # projection, where it would compute every cell a second time.
     per_cell = (
-        cells_with_users.where(F.col("geohash").isNotNull())
-        .groupBy("geohash")
-        .agg(F.count(F.lit(1)).alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+        cells_with_users.groupBy("geohash")
+        .agg(F.count("geohash").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+        .where(F.col("event_count") > 0)
     )
     known = bounded_broadcast(known_areas(cache).select("geohash", F.lit(True).alias("_known")))
     return per_cell.join(known, "geohash", "left").select(
