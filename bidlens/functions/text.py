@@ -69,3 +69,13 @@ def explode_values(c: Column | str) -> Column:
     not-NULL filter removes.
     """
     return F.explode_outer(col_of(c))
+
+
+def field_count(c: Column | str, sep: str = ",") -> Column:
+    """Number of ``sep``-separated fields (separators + 1), without splitting.
+
+    Cheap enough to evaluate in a filter that the optimizer pushes below the
+    projection that does the real split.
+    """
+    c = col_of(c)
+    return F.length(c) - F.length(F.replace(c, F.lit(sep), F.lit(""))) + 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.eventtime import event_hour_text
-from bidlens.functions.text import split_keep_empty, strip_one_cr
+from bidlens.functions.text import field_count, split_keep_empty, strip_one_cr
 
 # Raw-line positions of the province and city fields.
 PROVINCE_FIELD = 24
@@ -30,8 +30,8 @@ def city_counts_from_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     fields = split_keep_empty(strip_one_cr(value), ",")
     return (
-        lines.select(fields.alias("f"))
-        .where(F.size("f") > CITY_FIELD)
+        lines.where(field_count(value) > CITY_FIELD)
+        .select(fields.alias("f"))
         .select(F.get("f", PROVINCE_FIELD).alias("provincename"), F.get("f", CITY_FIELD).alias("cityname"))
         .groupBy("provincename", "cityname")
         .agg(F.count(F.lit(1)).alias("event_count"))

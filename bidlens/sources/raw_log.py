@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import jvm_double, jvm_int
-from bidlens.functions.text import jvm_trim, split_keep_empty, strip_one_cr
+from bidlens.functions.text import field_count, jvm_trim, split_keep_empty, strip_one_cr
 from bidlens.layout import FIELD_COUNT, LOG_DDL, LOG_FIELDS
 
 FIELDS = "_fields"
@@ -44,8 +44,8 @@ def split_fields(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def complete_lines(lines: DataFrame, value: str = "value", min_fields: int = FIELD_COUNT) -> DataFrame:
-    """Lines with at least ``min_fields`` comma-separated fields (after one trailing CR is removed)."""
-    return lines.where(F.size(split_keep_empty(strip_one_cr(value), ",")) >= min_fields)
+    """Lines with at least ``min_fields`` comma-separated fields (a trailing CR holds no comma)."""
+    return lines.where(field_count(value) >= min_fields)
 
 
 def _typed_text_field(i: int, name: str, kind: str):
@@ -64,9 +64,9 @@ def parse_text_lines(lines: DataFrame, carry: Sequence[str] = (), value: str = "
     ``min_fields`` is the completeness filter; pass 0 to keep short lines
     (missing fields then read as NULL strings and 0 numbers).
     """
-    split = split_fields(lines, value)
     if min_fields:
-        split = split.where(F.size(FIELDS) >= min_fields)
+        lines = lines.where(field_count(value) >= min_fields)
+    split = split_fields(lines, value)
     cols = [F.col(c) for c in carry]
     cols += [_typed_text_field(i, name, kind) for i, (name, kind) in enumerate(LOG_FIELDS)]
     return split.select(*cols)
