@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import is_valid_double_field, is_valid_int_field
+from bidlens.functions.numbers import is_valid_double_field, is_valid_int_field, jvm_double, jvm_int
 from bidlens.functions.text import explode_values, split_keep_empty, strip_one_cr
 from bidlens.layout import FIELD_COUNT, LOG_FIELDS
 
@@ -53,6 +53,15 @@ def column_quality_report(log: DataFrame, fields=LOG_FIELDS) -> DataFrame:
     )
 
 
+def _typed_field(i: int, name: str, kind: str):
+    raw = F.get(F.col("_f"), i)
+    if kind == "int":
+        return jvm_int(raw).alias(name)
+    if kind == "double":
+        return jvm_double(raw).alias(name)
+    return raw.alias(name)
+
+
 def _bad_field(field, kind):
     return (
         F.when(kind == "int", ~is_valid_int_field(field))
@@ -86,6 +95,22 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return with_fields.withColumn("reason", reason)
 
 
+def classify_and_type(lines: DataFrame, value: str = "value", carry=("line_id", "file_name")) -> DataFrame:
+    """Every raw line with ``status`` ('good' / 'bad'), ``reason``, ``field_count`` and the typed fields.
+
+    One projection splits each line once and derives both the verdict and
+    the typed values (text rules), so a single pass can write the quarantine
+    and the typed log as two partitions of one dataset.
+    """
+    classified = classify_lines(lines, value)
+    typed = [
+        _typed_field(i, name, kind) for i, (name, kind) in enumerate(LOG_FIELDS)
+    ]
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    return classified.select(*carry, status.alias("status"), "reason",
+                             F.col("field_count").cast("int").alias("field_count"), *typed)
+
+
 def quarantine(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """(bad lines with reason, good lines) of a batch of raw lines."""
     classified = classify_lines(lines, value)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidlens.functions.eventtime import event_time_text, seconds_since_epoch
 from bidlens.operators import quality
 from bidlens.plans import inputs
 from bidlens.sinks.files import write_log
-from bidlens.sources.raw_log import parse_text_lines
 from bidlens.workspace import run_dir
 
 # Hourly log file names: adlog-YYYY-MM-DD-HH-<node>.log
@@ -34,12 +34,26 @@ def ingest_raw_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad raw lines with their reason (written to a quarantine table); good lines become the typed log."""
-    out = run_dir(spark, "quarantine_bad_lines")
-    bad, good = quality.quarantine(inputs.raw_lines(spark, data_dir))
-    bad.select("line_id", "file_name", "reason", F.col("field_count").cast("int")).write.parquet(f"{out}/quarantine")
-    parse_text_lines(good, carry=["line_id", "file_name"]).write.parquet(f"{out}/log")
-    return spark.read.parquet(f"{out}/quarantine")
+    """Bad raw lines with their reason; good lines become the typed log.
+
+    One pass over the raw lines writes one dataset partitioned by status:
+    ``status=bad`` is the quarantine table and ``status=good`` the typed log.
+    """
+    out = f"{run_dir(spark, 'quarantine_bad_lines')}/lines"
+    lines = quality.classify_and_type(inputs.raw_lines(spark, data_dir))
+    lines.write.partitionBy("status").parquet(out)
+    return read_quarantine_run(spark, out, lines.schema, "bad").select("line_id", "file_name", "reason", "field_count")
+
+
+def read_quarantine_run(spark: SparkSession, lines_dir: str, schema, status: str) -> DataFrame:
+    """One side of a quarantine run: 'bad' lines with their reason, or the 'good' typed log.
+
+    Read with the known schema and a partition filter, so a run without bad
+    (or good) lines reads as empty.
+    """
+    ordered = [f for f in schema.fields if f.name != "status"] + [f for f in schema.fields if f.name == "status"]
+    table = spark.read.schema(T.StructType(ordered)).parquet(lines_dir).where(F.col("status") == status)
+    return table.drop("status") if status == "bad" else table.drop("status", "reason", "field_count")
 
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -319,3 +319,22 @@ def test_business_area_needs_one_whole_object(spark):
               'renderReverse&&renderReverse( {"result":{"business":"B"}} )']
     df = spark.createDataFrame([(str(i), i, b) for i, b in enumerate(bodies)], "geohash string, fetched_at long, body string")
     assert [r.business for r in geo.extract_business_areas(df).orderBy("fetched_at").collect()] == ["", "B"]
+
+
+def test_quarantine_run_writes_both_sides_in_one_pass(spark, out_dir):
+    from bidlens.operators.quality import classify_and_type, quarantine
+    from bidlens.plans.ingest import read_quarantine_run
+
+    # Log lines made up for the test, some deliberately malformed.
+    lines = line_frame(spark, [raw_line({0: "a", 1: "7", 9: "1.5"}), raw_line({1: "x"}), "short,line",
+                               raw_line({0: "b", 41: " 3e2 "}) + "\r"])
+    table = classify_and_type(lines)
+    table.write.partitionBy("status").parquet(f"{out_dir}/lines")
+    bad = read_quarantine_run(spark, f"{out_dir}/lines", table.schema, "bad")
+    good = read_quarantine_run(spark, f"{out_dir}/lines", table.schema, "good")
+    assert sorted((r.line_id, r.reason) for r in bad.collect()) == [(1, "bad_number"), (2, "short")]
+    expected = raw_log.parse_text_lines(quarantine(lines)[1], carry=["line_id", "file_name"])
+    assert sorted(tuple(r) for r in good.collect()) == sorted(tuple(r) for r in expected.collect())
+    only_good = classify_and_type(line_frame(spark, [raw_line({0: "c"})]))
+    only_good.write.partitionBy("status").parquet(f"{out_dir}/clean")
+    assert read_quarantine_run(spark, f"{out_dir}/clean", only_good.schema, "bad").count() == 0
