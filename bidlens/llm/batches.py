@@ -13,6 +13,13 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 8 << 20
 
 
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow schema of a DDL string, made on the driver; tasks can't parse DDL."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(StructType.fromDDL(fields))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows whose texts add up to about ``limit`` bytes."""
     texts = batch.column(column)
@@ -49,10 +56,9 @@ def with_computed(
     source = df.select(*[df[c] for c in kept], df[column].alias("_text"))
     schema = StructType([f for f in source.schema if f.name != "_text"] + list(added))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_type
+    types = arrow_schema(fields).types
 
-        types = [to_arrow_type(f.dataType) for f in added]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
                 values = compute(text_bytes(part, "_text"))
