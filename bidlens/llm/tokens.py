@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,11 +107,12 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.kind = "H" if self.width == 2 else "I"
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in found]
+        return [array(self.kind, e.ids).tobytes() for e in found]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as a little-endian array."""
@@ -125,6 +128,12 @@ class TextEncoder:
         return [next(whole) if pieces is None else b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizers file; a Python worker keeps it, and what it remembers, between tasks."""
+    return TextEncoder(path)
+
+
 def _pack(shard: int, block: int, width: int, doc_ids: list, ids: list[bytes]) -> dict:
     ends = np.cumsum([len(x) // width for x in ids])
     code = EliasFano.encode(ends)
@@ -162,7 +171,7 @@ def write_token_file(
     schema = arrow_schema(BLOCK_SCHEMA)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_path)
+        encode = text_encoder(tokenizer_path)
         end = np.array([end_id], f"<u{encode.width}").tobytes()
         shard, block, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
