@@ -8,8 +8,8 @@ alternating large-star / small-star rounds of Kiveris et al.,
 few aggregations and joins on node keys; the edge set is checkpointed after
 each round to cut the lineage, so a lost executor recomputes one round at
 most. The round count grows with the logarithm of the component size, and a
-hot identity shared by many devices is handled by partial aggregation and
-adaptive skew-join splitting rather than by one task holding its neighbours.
+hot identity shared by many devices is handled by partial aggregation and, as
+aggregates are stored before they are joined, by adaptive skew-join splitting.
 """
 
 from __future__ import annotations
@@ -37,39 +37,54 @@ def star_edges(ids: DataFrame, column: str = "ids") -> DataFrame:
     )
 
 
+def _with_minimum(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """The edges with the smallest neighbour of their node.
+
+    The minima are stored before the join: adaptive execution splits a hub's
+    partition only where both sides of a join are plain shuffles.
+    """
+    minima = edges.groupBy(node).agg(F.min(neighbour).alias("m")).checkpoint()
+    return edges.join(minima, node)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
     # Each neighbour v greater than u is re-linked to the smallest node of u's neighbourhood.
-    linked = both.where(F.col("v") > F.col("u")).join(mins, "u").select(
-        F.col("v").alias("hi"), F.col("m").alias("lo")
-    )
-    return linked.where(F.col("hi") != F.col("lo")).distinct()
+    linked = _with_minimum(both, "u", "v").where(F.col("v") > F.col("u"))
+    return linked.select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     # Each node and its smaller neighbours are linked to the smallest of them.
-    spokes = edges.join(mins, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    centre = mins.select(F.col("hi"), F.col("m").alias("lo"))
+    near = _with_minimum(edges, "hi", "lo")
+    spokes = near.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    centre = near.select("hi", F.col("m").alias("lo"))
     return spokes.unionByName(centre).where(F.col("hi") != F.col("lo")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge's lower end is itself the upper end of another edge."""
-    centres_with_parent = edges.select(F.col("lo").alias("hi")).distinct().join(edges.select("hi").distinct(), "hi")
-    return centres_with_parent.limit(1).count() == 0
+    """True when every upper end has one edge only and is nobody's lower end."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    degrees = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return degrees.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).isEmpty()
 
 
-def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
-    """Runs large-star / small-star rounds until the edges form stars around each component's minimum."""
-    current = edges.checkpoint()
+def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(hi, lo) for every node hi that isn't the smallest of its component, lo being that smallest node.
+
+    ``edges`` has numeric columns hi and lo with hi > lo. Runs large-star /
+    small-star rounds until the edges form one star for each component.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    current = edges.distinct().checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):
             return current
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
@@ -90,18 +105,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     hi = numbered.select(F.col("identity").alias("hi"), F.col("node").alias("hi_node"))
     lo = numbered.select(F.col("identity").alias("lo"), F.col("node").alias("lo_node"))
     numeric = edges.join(hi, "hi").join(lo, "lo").select(F.col("hi_node").alias("hi"), F.col("lo_node").alias("lo"))
-    stars = _star_rounds(numeric, max_rounds)
-    parent = stars.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+    parent = component_roots(numeric, max_rounds).select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     labelled = numbered.join(parent, "node", "left").select(
         "identity", F.coalesce("root", "node").alias("root")
-    )
+    ).checkpoint()
     names = numbered.select(F.col("node").alias("root"), F.col("identity").alias("component_id"))
-    sizes = labelled.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
-    return (
-        labelled.join(sizes, "root")
-        .join(names, "root")
-        .select("identity", "component_id", "component_size")
-    )
+    # One stored row per component, so that the join below can split a giant component.
+    components = labelled.groupBy("root").agg(F.count(F.lit(1)).alias("component_size")).join(names, "root").checkpoint()
+    return labelled.join(components, "root").select("identity", "component_id", "component_size")
 
 
 def identity_components(with_ids: DataFrame, column: str = "ids") -> DataFrame:
