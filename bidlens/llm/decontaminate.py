@@ -180,7 +180,7 @@ def find_benchmark_passages(
         merged = one_pass(earlier, block)
         found = merged.select(
             F.col("_own._own").alias("_own"), "_body", "n_words",
-            _joined_spans(F.concat("_own.s", "spans")).alias("spans"),
+            joined_spans(F.concat("_own.s", "spans")).alias("spans"),
             F.array_sort(F.array_union("_own.i", "items")).alias("items"),
         )
     if found is None:
@@ -188,7 +188,7 @@ def find_benchmark_passages(
     return found.select("_own.*", "n_words", "spans", "items")
 
 
-def _joined_spans(spans):
+def joined_spans(spans):
     """Overlapping or touching spans of an array joined, in order."""
     last = F.element_at
     return F.aggregate(

@@ -53,13 +53,18 @@ class _WordHashes(dict):
         return value
 
 
-_word_hashes = _WordHashes()
+_known_words = _WordHashes()
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(_known_words.__getitem__, words), np.uint64, len(words))
 
 
 def text_shingles(text: bytes, size: int) -> np.ndarray:
     """The text's distinct shingles as sorted 64-bit hashes; ASCII letters count as lower case."""
     words = text.lower().split()
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = word_hashes(words)
     if not len(words):
         return hashes
     size = min(size, len(words))
