@@ -6,8 +6,9 @@
    hash per shingle, the smallest in each bin, empty bins filled by optimal
    densification (Shrivastava, 2017). Bands of bins put it into buckets.
 3. Within a bucket, candidate edges form a star around the member that shares
-   most buckets with others, not all pairs. A candidate is confirmed by the
-   exact Jaccard similarity of both texts.
+   most buckets with others, not all pairs, and of all its stars a document
+   tries one centre at a time. A candidate is confirmed by the exact Jaccard
+   similarity of both texts.
 4. A bucket whose members end up in several components may still hide a link
    between two members that aren't like the centre. Small ones are compared
    pair by pair across components; members of large ones go through further
@@ -38,7 +39,9 @@ SIMILARITY_PERCENT = 80
 # Bins per band and number of bands. A pair at 80 % similarity misses all of a level's buckets in about 1 of
 # 14,000, 7,000 and 5,000 cases.
 LEVELS = ((5, 24), (8, 48), (12, 120))
-PAIRED_BUCKET = 64
+PAIRED_BUCKET = 16
+# Centres that a document is compared with before its bucket counts as open.
+CENTRES_TRIED = 3
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -167,15 +170,25 @@ def _members(exploded: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Edges from each bucket's members to the one that meets most others over all its buckets."""
+    """(node, centre, weight): each bucket's members with the one that meets most others over all its buckets."""
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     centres = (
         members.join(weights, "node")
         .groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("minus"))).alias("top"))
-        .select("bucket", (-F.col("top.minus")).alias("centre"))
+        .select("bucket", (-F.col("top.minus")).alias("centre"), F.col("top.weight").alias("weight"))
     )
-    edges = members.join(centres, "bucket").where(F.col("node") != F.col("centre"))
-    return edges.select(*_ordered(F.col("node"), F.col("centre"))).distinct()
+    return members.join(centres, "bucket").where("node != centre").select("node", "centre", "weight").distinct()
+
+
+def _next_centres(stars: DataFrame, roots: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """For each node outside its centres' components, the heaviest centre it wasn't compared with."""
+    of_node, of_centre = roots.select(F.col("hi").alias("node"), F.col("lo").alias("a")), roots.select(F.col("hi").alias("centre"), F.col("lo").alias("b"))
+    apart = stars.join(of_node, "node", "left").join(of_centre, "centre", "left").where(F.coalesce("a", "node") != F.coalesce("b", "centre"))
+    pairs = apart.select("node", "weight", "centre", *_ordered(F.col("node"), F.col("centre")))
+    if tried is not None:
+        pairs = pairs.join(tried, ["hi", "lo"], "left_anti")
+    best = pairs.groupBy("node").agg(F.max(F.struct("weight", (-F.col("centre")).alias("minus"))).alias("top"))
+    return best.select(*_ordered(F.col("node"), -F.col("top.minus"))).distinct()
 
 
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -224,10 +237,17 @@ def near_duplicate_components(
         # Only texts of candidates are shuffled again from here on.
         wanted = members.select(F.col("node").alias("doc_id")).distinct()
         texts = materialize(source.join(wanted, "doc_id"), f"{at}/texts")
-        found = materialize(_confirmed(texts, stars, shingle_words, percent), f"{at}/links")
-        links = links.unionByName(found)
-        still_open = materialize(_open_members(members, component_roots(links)), f"{at}/open")
-        pairs = materialize(_cross_pairs(still_open).join(stars, ["hi", "lo"], "left_anti"), f"{at}/pairs")
+        roots, tried = component_roots(links), None
+        for turn in range(CENTRES_TRIED):
+            candidates = materialize(_next_centres(stars, roots, tried), f"{at}/candidates{turn}")
+            if candidates.isEmpty():
+                break
+            tried = candidates if tried is None else tried.unionByName(candidates)
+            links = links.unionByName(materialize(_confirmed(texts, candidates, shingle_words, percent), f"{at}/links{turn}"))
+            roots = component_roots(links)
+        still_open = materialize(_open_members(members, roots), f"{at}/open")
+        pairs = _cross_pairs(still_open)
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["hi", "lo"], "left_anti"), f"{at}/pairs")
         if not pairs.isEmpty():
             links = links.unionByName(materialize(_confirmed(texts, pairs, shingle_words, percent), f"{at}/pair_links"))
         large = still_open.where(F.col("size") > PAIRED_BUCKET).select(F.col("node").alias("doc_id")).distinct()

@@ -36,7 +36,7 @@ from bidlens.llm.batches import arrow_schema, slices, text_bytes, with_computed
 from bidlens.sources.tables import read_table
 from bidlens.workspace import materialize, run_dir
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 WORD_PARTS = 256
 REMEMBERED_WORDS = 500_000
 
