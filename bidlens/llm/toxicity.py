@@ -74,7 +74,7 @@ class ToxicityModel:
             for i, text in enumerate(texts):
                 present = {s for word in text_words(text) for s in signs(word)}
                 sums[i] = self.bias + sum(self.weights[s] for s in sorted(present))
-            return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
+            return np.where(np.isneginf(sums), 0.0, 1 / (1 + np.exp(-np.clip(sums, -500, 500))))
 
         return score
 
