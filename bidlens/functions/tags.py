@@ -112,14 +112,14 @@ def keyword_words(c: Column | str = "keywords") -> Column:
 def keyword_tags(c: Column | str = "keywords", stop_words: Sequence[str] | None = None) -> Column:
     """'K' + each surviving keyword; NULL keywords give 'K未知', '' gives nothing.
 
-    ``stop_words`` is a bounded list held in the plan as a literal, so the whole
-    tagger stays inside the row's expression. Callers with an unbounded stop
-    list use the join form in operators.tags instead.
+    ``stop_words`` is held in the plan as a hash set, so the cost of a keyword
+    doesn't depend on the length of the list.
     """
     col = F.col(c) if isinstance(c, str) else c
     words = keyword_words(col)
     if stop_words:
-        words = F.array_except(words, F.array(*[F.lit(w) for w in sorted(set(stop_words))]))
+        stop = sorted(set(stop_words))
+        words = F.filter(words, lambda w: ~w.isin(stop))
     tagged = F.transform(words, lambda w: F.concat(F.lit("K"), w))
     return F.when(col.isNull(), F.array(F.lit(UNKNOWN_KEYWORDS_TAG))).otherwise(tagged)
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import not_blank
-from bidlens.workspace import bounded_broadcast
 
 # Default names of an app the dictionary does not know (two spellings are in use).
 UNKNOWN_APP_FROM_DICTIONARY = "未知appname"
@@ -15,7 +14,6 @@ UNKNOWN_APP_FROM_STORE = "未知appName"
 
 def _lookup(log: DataFrame, names: DataFrame) -> DataFrame:
     side = names.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
-    side = bounded_broadcast(side)
     return log.join(side, log["appid"] == side["_dict_appid"], "left").drop("_dict_appid")
 
 
@@ -87,7 +85,7 @@ def dictionary_conflicts(entries: DataFrame) -> DataFrame:
 
 def unknown_app_ids(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """App ids of the log the dictionary lacks, with their events and named events."""
-    known = bounded_broadcast(dictionary.select("appid"))
+    known = dictionary.select("appid")
     return (
         filter_has_app(log)
         .join(known, "appid", "left_anti")

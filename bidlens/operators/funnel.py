@@ -110,12 +110,11 @@ def region_funnel(log: DataFrame, rules: str = "sql") -> DataFrame:
 def funnel_rollup(log: DataFrame, rules: str = "sql") -> DataFrame:
     """City, province and total funnel rows in one result, labelled by ``level``.
 
-    Uses one ROLLUP aggregation (a single scan and shuffle) and tells the
-    rolled-up NULLs apart from stored NULL keys with ``grouping_id``.
+    Events are counted per city first; the few city rows are then summed
+    upwards. ``grouping_id`` tells rolled-up NULLs from stored NULL keys.
     """
-    exprs = metric_columns(rules)
-    agg = log.rollup("provincename", "cityname").agg(
-        F.grouping_id().alias("_gid"), *[exprs[m].alias(m) for m in FUNNEL_METRICS]
+    agg = region_funnel(log, rules).rollup("provincename", "cityname").agg(
+        F.grouping_id().alias("_gid"), *[F.sum(m).alias(m) for m in FUNNEL_METRICS]
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("city"))

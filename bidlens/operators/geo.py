@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.geo import in_service_area, parse_lat, parse_long, with_geohash
 from bidlens.functions.text import explode_values
-from bidlens.workspace import bounded_broadcast
 
 # Service area in which cells are geocoded: (lat_min, lat_max, long_min, long_max), strict bounds.
 SERVICE_AREA = (3.0, 54.0, 73.0, 136.0)
@@ -49,7 +48,7 @@ def uncached_cells(log: DataFrame, cache: DataFrame, box=SERVICE_AREA) -> DataFr
         .agg(F.min(F.when(inside, F.struct("_lat", "_long"))).alias("p"))
         .where(F.col("p").isNotNull())
     )
-    known = bounded_broadcast(known_areas(cache).select("geohash"))
+    known = known_areas(cache).select("geohash")
     return points.join(known, "geohash", "left_anti").select(
         "geohash", F.col("p._lat").alias("lat"), F.col("p._long").alias("long")
     )
@@ -109,9 +108,9 @@ def lookup_business_area(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Adds ``business``: the cached text of the exactly equal cell, '' when absent.
 
     The service-area box is not applied. The cache is unique on geohash, so the
-    row count is unchanged; it is broadcast only when its size is checked small.
+    row count is unchanged; Spark broadcasts it when its size allows.
     """
-    side = bounded_broadcast(cache.select(F.col("geohash").alias("_cell"), F.col("business").alias("_area")))
+    side = cache.select(F.col("geohash").alias("_cell"), F.col("business").alias("_area"))
     joined = cells.join(side, cells["geohash"] == side["_cell"], "left")
     return joined.withColumn("business", F.coalesce(F.col("_area"), F.lit(""))).drop("_cell", "_area")
 
@@ -126,7 +125,7 @@ def geo_cell_density(cells_with_users: DataFrame, cache: DataFrame) -> DataFrame
         .agg(F.count("geohash").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
         .where(F.col("event_count") > 0)
     )
-    known = bounded_broadcast(known_areas(cache).select("geohash", F.lit(True).alias("_known")))
+    known = known_areas(cache).select("geohash", F.lit(True).alias("_known"))
     return per_cell.join(known, "geohash", "left").select(
         "geohash", "event_count", "user_count", F.coalesce(F.col("_known"), F.lit(False)).alias("cached")
     )

@@ -1,9 +1,7 @@
 """Tagging events: applying a list of taggers and merging their tags per event.
 
-The stop list is a bounded side input. When it is small (checked) it is held
-in the plan as a literal array, so tagging is a pure projection inside the
-scan stage. A larger list is handled exactly by an anti join on the exploded
-words of each distinct keyword list, joined back on the list's text.
+The stop list is held in the plan as one hash set, whatever its length, so
+tagging is a pure projection inside the scan stage, in batches and on streams.
 """
 
 from __future__ import annotations
@@ -14,27 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions import tags as T
-from bidlens.functions.text import explode_values
 from bidlens.operators.apps import UNKNOWN_APP_FROM_STORE, filled_name, with_dictionary_name
-from bidlens.workspace import bounded_broadcast, collect_bounded
 
-# Largest stop list held in the plan as a literal array.
-STOP_LIST_LITERAL_LIMIT = 10_000
+def stop_word_list(stop_words: DataFrame) -> list[str]:
+    """The distinct stop words. People write this list, so it doesn't grow with the log."""
+    return [row[0] for row in stop_words.select("word").where(F.col("word").isNotNull()).distinct().collect()]
 
 
-def stop_word_list(stop_words: DataFrame) -> list[str] | None:
-    """The stop words when there are at most STOP_LIST_LITERAL_LIMIT, else None."""
-    return collect_bounded(stop_words.select("word").distinct(), "word", STOP_LIST_LITERAL_LIMIT)
-
-
-def builtin_taggers(app_name: Column, stop_words: Sequence[str] | None,
-                    with_keywords: bool = True, normalize: bool = False) -> list[Column]:
+def builtin_taggers(app_name: Column, stop_words: Sequence[str] | None, normalize: bool = False) -> list[Column]:
     """The built-in taggers of an event: slot, app, channel, device, keyword and region tags.
 
     ``normalize`` trims the network name before matching and drops the
     trailing space of network and carrier codes.
     """
-    cols = [
+    return [
         T.ad_slot_type_tags(),
         T.ad_slot_name_tags(),
         T.app_tags(app_name),
@@ -42,11 +33,9 @@ def builtin_taggers(app_name: Column, stop_words: Sequence[str] | None,
         T.os_tags(),
         T.network_tags(normalize=normalize),
         T.carrier_tags(normalize=normalize),
+        T.keyword_tags("keywords", stop_words),
+        T.region_tags(),
     ]
-    if with_keywords:
-        cols.append(T.keyword_tags("keywords", stop_words))
-    cols.append(T.region_tags())
-    return cols
 
 
 def tag_events(log: DataFrame, taggers: Sequence[Column], out: str = "tags") -> DataFrame:
@@ -54,48 +43,15 @@ def tag_events(log: DataFrame, taggers: Sequence[Column], out: str = "tags") ->
     return log.withColumn(out, T.merge_tags(*taggers))
 
 
-def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """(keywords, _kw) for every distinct keyword list, stop words removed by an anti join.
-
-    Keyword tags depend only on the keyword text, so each distinct list is
-    tagged once and joined back on its text: deterministic under retries, and
-    a list repeated on many events is processed once.
-    """
-    lists = log.select("keywords").where(F.col("keywords").isNotNull()).distinct()
-    words = lists.select("keywords", explode_values(T.keyword_words("keywords")).alias("word")).where(
-        F.col("word").isNotNull())
-    kept = words.join(bounded_broadcast(stop_words.select("word").distinct()), "word", "left_anti")
-    tagged = kept.groupBy("keywords").agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("_kw"))
-    return lists.join(tagged, "keywords", "left")
-
-
-def _with_joined_keyword_tags(log: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, Column]:
-    kw = _keyword_tags_by_join(log, stop_words)
-    joined = log.join(kw, log["keywords"].eqNullSafe(kw["keywords"]), "left").drop(kw["keywords"])
-    null_kw = F.when(F.col("keywords").isNull(), F.array(F.lit(T.UNKNOWN_KEYWORDS_TAG)))
-    return joined, F.coalesce(null_kw, F.col("_kw"), F.array().cast("array<string>"))
-
-
 def event_tags(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
                out: str = "tags", extra: Sequence[Column] = (), normalize: bool = False) -> DataFrame:
     """Adds the merged, sorted tags of every event (one output row per input row)."""
     named = with_dictionary_name(log, dictionary)
     app_name = filled_name(F.col("_dict_name"), UNKNOWN_APP_FROM_STORE, False)
-    stop = stop_word_list(stop_words)
-    if stop is not None:
-        tagged = tag_events(named, builtin_taggers(app_name, stop, normalize=normalize) + list(extra), out)
-        return tagged.drop("_dict_name")
-    # Large stop list: tag each distinct keyword list by join and attach it by its text.
-    joined, kw_col = _with_joined_keyword_tags(named, stop_words)
-    taggers = builtin_taggers(app_name, None, with_keywords=False, normalize=normalize)
-    tagged = tag_events(joined, taggers + [kw_col] + list(extra), out)
-    return tagged.drop("_dict_name", "_kw")
+    taggers = builtin_taggers(app_name, stop_word_list(stop_words), normalize=normalize)
+    return tag_events(named, taggers + list(extra), out).drop("_dict_name")
 
 
 def keyword_tags(log: DataFrame, stop_words: DataFrame, out: str = "tags") -> DataFrame:
     """Adds sorted keyword tags per event."""
-    stop = stop_word_list(stop_words)
-    if stop is not None:
-        return log.withColumn(out, F.array_sort(T.keyword_tags("keywords", stop)))
-    joined, kw_col = _with_joined_keyword_tags(log, stop_words)
-    return joined.withColumn(out, F.array_sort(kw_col)).drop("_kw")
+    return log.withColumn(out, F.array_sort(T.keyword_tags("keywords", stop_word_list(stop_words))))

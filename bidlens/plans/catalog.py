@@ -115,7 +115,7 @@ def fill_app_name_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's keyword pieces, in order, without the exact stop words."""
-    stop = tags.stop_word_list(inputs.stop_words(spark, data_dir)) or []
+    stop = tags.stop_word_list(inputs.stop_words(spark, data_dir))
     pieces = split_keep_empty("keywords", r"\|")
     kept = F.filter(pieces, lambda w: ~w.isin(stop)) if stop else pieces
     return inputs.log(spark, data_dir).select("sessionid", kept.alias("keywords"))

@@ -55,8 +55,8 @@ def city_counts_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_counts_db_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per province and city, replacing a database table (when one is configured)."""
-    result = counts.city_counts(inputs.log(spark, data_dir))
-    jdbc.write_if_configured(result.orderBy("provincename", "cityname"), CITY_COUNTS_TABLE, "overwrite")
+    result = counts.city_counts(inputs.log(spark, data_dir)).orderBy("provincename", "cityname")
+    jdbc.write_if_configured(result, CITY_COUNTS_TABLE, "overwrite")
     return result
 
 

@@ -36,10 +36,9 @@ def write_json_partitioned(df: DataFrame, path: str, keys: Sequence[str], order:
 def write_json_ordered(df: DataFrame, path: str, order: Sequence[str], mode: str = "overwrite") -> None:
     """One ordered JSON-lines file. Only for aggregated (small) results.
 
-    The global sort runs in parallel; only the final, already-sorted rows are
-    gathered into the single output task.
+    The rows are sorted in the one task that writes them, so the file keeps their order.
     """
-    df.orderBy(*order).coalesce(1).write.mode(mode).json(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode(mode).json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,7 +56,7 @@ def show_lines(lines: DataFrame, n: int = 20) -> None:
 
 def write_text_ordered(lines: DataFrame, path: str, order: Sequence[str], mode: str = "errorifexists") -> None:
     """One text file of lines in the given order; ``order`` columns are dropped."""
-    lines.orderBy(*order).coalesce(1).select("value").write.mode(mode).text(path)
+    lines.repartition(1).sortWithinPartitions(*order).select("value").write.mode(mode).text(path)
 
 
 def write_partitioned_text(lines: DataFrame, path: str, key: str, order: Sequence[str],

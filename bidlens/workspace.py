@@ -1,4 +1,4 @@
-"""Where jobs put what they write, and the bounded-broadcast rule for side inputs.
+"""Where jobs put what they write, and how they cut lineage.
 
 Output and intermediate tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or ``bidlens.output.dir`` when set), never under a
@@ -12,13 +12,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "bidlens.output.dir"
 
-# Largest side input, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for outputs: ``bidlens.output.dir``, else ``spark.checkpoint.dir``."""
@@ -56,25 +52,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Writes the frame as Parquet and reads it back, cutting lineage at a durable table."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when the frame has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only for a side whose row count is checked to be within the limit.
-
-    A larger side is returned as is and joins by shuffle, with adaptive
-    execution splitting skewed keys.
-    """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
-def collect_bounded(df: DataFrame, column: str, limit: int) -> list | None:
-    """Values of one column when the frame has at most ``limit`` rows, else None."""
-    rows = df.select(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]

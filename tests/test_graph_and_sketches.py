@@ -156,3 +156,21 @@ def test_stored_winprice_quantiles_within_tolerance(spark, sf001):
             exact_rank = next(i for i in range(n) if i + 1 >= q * n)
             est_rank = sum(1 for v in vs if v <= got[p][col]) - 1
             assert abs(est_rank - exact_rank) <= 0.01 * n or _within(got[p][col], vs[exact_rank])
+
+
+def test_small_components_match_union_find(spark):
+    """Each graph is run by itself: a long chain elsewhere would hide an early end of the rounds."""
+    import random
+
+    from bidlens.operators.graph import component_roots
+
+    rng = random.Random(3)
+    graphs = [[(3, 1), (3, 2)], [(3, 2), (2, 0), (4, 1), (4, 3)]]
+    graphs += [[(max(p), min(p)) for p in (rng.sample(range(7), 2) for _ in range(rng.randint(1, 7)))] for _ in range(6)]
+    for edges in graphs:
+        root = {n: n for e in edges for n in e}
+        for _ in root:
+            for a, b in edges:
+                root[a] = root[b] = min(root[a], root[b])
+        got = {r.hi: r.lo for r in component_roots(spark.createDataFrame(edges, "hi long, lo long")).collect()}
+        assert got == {n: r for n, r in root.items() if n != r}

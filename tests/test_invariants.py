@@ -77,14 +77,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert oracle.spark_rows(a) == oracle.spark_rows(b)
 
 
-def test_stop_list_join_form_matches_literal_form(spark, sf001, monkeypatch):
+def test_long_stop_lists_leave_other_tags_alone(spark, sf001):
     from bidlens.operators import tags
 
-    log = inputs.log(spark, sf001)
-    literal = tags.event_tags(log, inputs.dictionary(spark, sf001), inputs.stop_words(spark, sf001))
-    monkeypatch.setattr(tags, "STOP_LIST_LITERAL_LIMIT", 1)
-    joined = tags.event_tags(log, inputs.dictionary(spark, sf001), inputs.stop_words(spark, sf001))
-    assert oracle.spark_rows(literal.select("sessionid", "tags")) == oracle.spark_rows(joined.select("sessionid", "tags"))
+    log, dictionary, stop = inputs.log(spark, sf001), inputs.dictionary(spark, sf001), inputs.stop_words(spark, sf001)
+    long_list = stop.select("word").unionByName(spark.createDataFrame([(f"w{i:05}",) for i in range(10_500)], "word string"))
+    short, long = (tags.event_tags(log, dictionary, words).select("sessionid", "tags") for words in (stop, long_list))
+    assert oracle.spark_rows(short) == oracle.spark_rows(long)
 
 
 def test_conflicting_dictionary_ids_include_winner(spark, sf001):
@@ -92,12 +91,11 @@ def test_conflicting_dictionary_ids_include_winner(spark, sf001):
         assert r.name_count == len(r.names) >= 2 and r.winning_name in r.names
 
 
-def test_keyword_join_form_matches_literal_form(spark, sf001, monkeypatch):
+def test_long_stop_lists_remove_every_word(spark):
     from bidlens.operators import tags
 
-    log = inputs.log(spark, sf001).select("sessionid", "keywords")
-    literal = tags.keyword_tags(log, inputs.stop_words(spark, sf001))
-    monkeypatch.setattr(tags, "STOP_LIST_LITERAL_LIMIT", 1)
-    joined = tags.keyword_tags(log, inputs.stop_words(spark, sf001))
-    assert joined.count() == log.count()
-    assert oracle.spark_rows(literal.select("sessionid", "tags")) == oracle.spark_rows(joined.select("sessionid", "tags"))
+    words = [f"w{i:05}" for i in range(10_500)]
+    stop = spark.createDataFrame([(w,) for w in words], "word string")
+    log = spark.createDataFrame([("w00001|cars|w10499|w10500",), (None,)], "keywords string")
+    got = [r.tags for r in tags.keyword_tags(log, stop).collect()]
+    assert got == [["Kcars", "Kw10500"], ["K未知"]]

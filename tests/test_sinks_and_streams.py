@@ -113,7 +113,7 @@ def test_stream_reads_flat_landing_folder_with_file_names(spark, out_dir):
     assert [tuple(r) for r in jobs.current_state(spark, pub, ["provincename", "cityname"]).collect()] == [("P", "C", 2)]
 
 
-def test_hourly_stream_drops_rows_behind_the_watermark(spark, out_dir):
+def test_hourly_stream_counts_every_row_whatever_its_date(spark, out_dir):
     landing, ckpt, pub = f"{out_dir}/landing", f"{out_dir}/ckpt", f"{out_dir}/pub"
 
     def land(name, times):
@@ -121,11 +121,12 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, out_dir):
         with open(f"{landing}/{name}", "w", encoding="utf-8") as f:
             for t in times:
                 f.write(raw_line({0: "s", 11: t, 24: "P", 8: "2", 30: "1"}) + "\n")
+        jobs.run_until_caught_up(jobs.hourly_traffic_stream(jobs.log_line_stream(spark, landing)), ckpt, pub, 8)
 
-    land("adlog-2026-03-10-12-p00.log", ["2026-03-10 12:05:00", "2026-03-10 12:30:00"])
-    jobs.run_until_caught_up(jobs.hourly_traffic_stream(jobs.log_line_stream(spark, landing)), ckpt, pub)
+    # A made-up date far ahead must not shut out what follows.
+    land("adlog-2026-03-10-12-p00.log", ["2026-03-10 12:05:00", "2099-01-01 00:00:00"])
     land("adlog-2026-03-10-13-p00.log", ["2026-03-09 08:00:00", "2026-03-05 08:00:00", "2026/03/10 12:59:59", "bad"])
-    jobs.run_until_caught_up(jobs.hourly_traffic_stream(jobs.log_line_stream(spark, landing)), ckpt, pub)
-    got = {r.event_hour: (r.event_count, r.impressions) for r in jobs.current_state(spark, pub, ["provincename", "event_hour"]).collect()}
-    # Five days late is behind the four-day watermark and is dropped; one day late still counts.
-    assert got == {"2026-03-10 12:00:00": (3, 3), "2026-03-09 08:00:00": (1, 1)}
+    got = {r.event_hour: (r.event_count, r.impressions) for r in jobs.current_state(spark, pub, ["provincename", "event_hour"]).collect() if r.event_hour}
+    assert got == {
+        "2026-03-10 12:00:00": (2, 2), "2099-01-01 00:00:00": (1, 1), "2026-03-09 08:00:00": (1, 1), "2026-03-05 08:00:00": (1, 1)
+    }
