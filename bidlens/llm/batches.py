@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text handled at once by one Python worker; a longer single text is handled alone.
@@ -41,6 +42,16 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def sampled_values(df: DataFrame, id_column: str, value_column: str, most: int) -> list[str]:
+    """At most ``most`` values of rows chosen by a hash of their id, for fitting a model on the driver.
+
+    Ids are chosen first, so that no other row's value leaves its task.
+    """
+    ids = df.where(F.col(id_column).isNotNull()).select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(most)
+    rows = df.select(id_column, value_column).join(F.broadcast(ids), id_column).select(value_column).limit(most).collect()
+    return sorted(row[0] for row in rows if row[0])
+
+
 def with_computed(
     df: DataFrame, column: str, compute: Callable[[list[bytes]], list[list]], fields: str, keep: list[str] | None = None
 ) -> DataFrame:

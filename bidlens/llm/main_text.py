@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm.batches import with_computed
+from bidlens.llm.batches import sampled_values, with_computed
 from bidlens.sources.tables import read_table
 
 TRAINING_PAGES = 250
@@ -292,8 +292,7 @@ def train(pages: list[str], seed: int = 7) -> BlockLabeller:
 
 def fit(pages: DataFrame, html_column: str = "html", id_column: str = "page_id", max_pages: int = TRAINING_PAGES) -> BlockLabeller:
     """Fits a labeller on at most ``max_pages`` pages, chosen by a hash of their id."""
-    some = pages.where(F.length(html_column) > 0).orderBy(F.xxhash64(id_column), html_column).limit(max_pages)
-    return train([row[0] for row in some.select(html_column).collect()])
+    return train(sampled_values(pages, id_column, html_column, max_pages))
 
 
 def extract_main_text(pages: DataFrame, model: BlockLabeller, html_column: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from math import exp, log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm.batches import with_computed
+from bidlens.llm.batches import sampled_values, with_computed
 from bidlens.sources.tables import read_table
 
 RULE_KINDS = ("email", "ip", "card", "phone")
@@ -247,8 +247,7 @@ def field_spans(text: str, field: SpanField, taken: list[Span]) -> list[Span]:
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", texts: int = TRAINING_TEXTS) -> SpanField:
     """Fits the field against the background of at most ``texts`` texts, chosen by a hash of their id."""
-    sample = docs.where(F.length(text_column) > 0).orderBy(F.xxhash64(F.col(id_column)), F.col(text_column)).limit(texts)
-    return train_span_field([row[0] for row in sample.select(text_column).collect()] or ["the text"])
+    return train_span_field(sampled_values(docs, id_column, text_column, texts) or ["the text"])
 
 
 def _as_rows(spans: list[Span]) -> list[dict]:
