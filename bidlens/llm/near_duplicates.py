@@ -207,6 +207,11 @@ def _cross_pairs(open_members: DataFrame) -> DataFrame:
     return a.join(b, "bucket").where("root != r2 and node > n2").select(F.col("node").alias("hi"), F.col("n2").alias("lo")).distinct()
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links. Those found so far are stars already, so few rounds remain."""
+    return roots if links.isEmpty() else component_roots(roots.unionByName(links))
+
+
 def near_duplicate_components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
     id_column: str = "doc_id", text_column: str = "text",
@@ -228,7 +233,8 @@ def near_duplicate_components(
         usable.select("doc_id", "buckets").join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
         .select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket")).distinct()
     )
-    for level, (rows, bands) in enumerate(LEVELS):
+    roots = component_roots(links)
+    for level in range(len(LEVELS)):
         at = f"{folder}/level{level}"
         members = materialize(_members(exploded), f"{at}/members")
         stars = materialize(_stars(members), f"{at}/stars")
@@ -237,19 +243,19 @@ def near_duplicate_components(
         # Only texts of candidates are shuffled again from here on.
         wanted = members.select(F.col("node").alias("doc_id")).distinct()
         texts = materialize(source.join(wanted, "doc_id"), f"{at}/texts")
-        roots, tried = component_roots(links), None
+        tried = None
         for turn in range(CENTRES_TRIED):
             candidates = materialize(_next_centres(stars, roots, tried), f"{at}/candidates{turn}")
             if candidates.isEmpty():
                 break
             tried = candidates if tried is None else tried.unionByName(candidates)
-            links = links.unionByName(materialize(_confirmed(texts, candidates, shingle_words, percent), f"{at}/links{turn}"))
-            roots = component_roots(links)
+            found = materialize(_confirmed(texts, candidates, shingle_words, percent), f"{at}/links{turn}")
+            roots = _joined(roots, found)
         still_open = materialize(_open_members(members, roots), f"{at}/open")
         pairs = _cross_pairs(still_open)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["hi", "lo"], "left_anti"), f"{at}/pairs")
         if not pairs.isEmpty():
-            links = links.unionByName(materialize(_confirmed(texts, pairs, shingle_words, percent), f"{at}/pair_links"))
+            roots = _joined(roots, materialize(_confirmed(texts, pairs, shingle_words, percent), f"{at}/pair_links"))
         large = still_open.where(F.col("size") > PAIRED_BUCKET).select(F.col("node").alias("doc_id")).distinct()
         if level + 1 == len(LEVELS) or large.isEmpty():
             break
@@ -260,8 +266,8 @@ def near_duplicate_components(
             "buckets array<long>", keep=["doc_id"],
         )
         exploded = finer.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket")).distinct()
-    roots = component_roots(links).select(F.col("hi").alias("doc_id"), F.col("lo").alias("root"))
-    return sets.join(roots, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    of_doc = roots.select(F.col("hi").alias("doc_id"), F.col("lo").alias("root"))
+    return sets.join(of_doc, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
