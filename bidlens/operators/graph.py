@@ -5,9 +5,9 @@ from its first identity to the others (never all pairs), identities are
 numbered in sorted order, and components are found over the numbers with the
 alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Every round is a
-few aggregations and joins on node keys; the edge set is checkpointed after
-each round to cut the lineage, so a lost executor recomputes one round at
-most. The round count grows with the logarithm of the component size, and a
+few aggregations and joins on node keys; the edge set is stored after each
+round to cut the lineage, so a lost executor recomputes one round at most.
+Stored tables have a known size, so Spark broadcasts the small ones. The round count grows with the logarithm of the component size, and a
 hot identity shared by many devices is handled by partial aggregation and, as
 aggregates are stored before they are joined, by adaptive skew-join splitting.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import explode_values
-from bidlens.workspace import ensure_checkpoint_dir
+from bidlens.workspace import ensure_checkpoint_dir, materialize, run_dir
 
 MAX_ROUNDS = 200
 
@@ -37,13 +37,17 @@ def star_edges(ids: DataFrame, column: str = "ids") -> DataFrame:
     )
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    return materialize(frame, run_dir(frame.sparkSession, "components"))
+
+
 def _with_minimum(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
     """The edges with the smallest neighbour of their node.
 
     The minima are stored before the join: adaptive execution splits a hub's
     partition only where both sides of a join are plain shuffles.
     """
-    minima = edges.groupBy(node).agg(F.min(neighbour).alias("m")).checkpoint()
+    minima = _stored(edges.groupBy(node).agg(F.min(neighbour).alias("m")))
     return edges.join(minima, node)
 
 
@@ -79,12 +83,11 @@ def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     ``edges`` has numeric columns hi and lo with hi > lo. Runs large-star /
     small-star rounds until the edges form one star for each component.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.distinct().checkpoint()
+    current = _stored(edges.distinct())
     for _ in range(max_rounds):
         if _is_star_forest(current):
             return current
-        current = _small_star(_large_star(current).checkpoint()).checkpoint()
+        current = _stored(_small_star(_stored(_large_star(current))))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
