@@ -6,13 +6,13 @@
    hash per shingle, the smallest in each bin, empty bins filled by optimal
    densification (Shrivastava, 2017). Bands of bins put it into buckets.
 3. Within a bucket, candidate edges form a star around the member that shares
-   most buckets with others, not all pairs, and of all its stars a document
-   tries one centre at a time. A candidate is confirmed by the exact Jaccard
-   similarity of both texts.
+   most buckets with others, not all pairs. A document first tries its
+   heaviest centre, and later those that still lie in other components. A
+   candidate is confirmed by the exact Jaccard similarity of both texts.
 4. A bucket whose members end up in several components may still hide a link
    between two members that aren't like the centre. Small ones are compared
-   pair by pair across components; members of large ones go through further
-   levels of longer bands, which keep like texts together and part others.
+   pair by pair across components; members of large ones go through a further
+   level of longer bands, which keep like texts together and part others.
 
 Defined results: texts without words have an empty set, link with nothing and
 stay. Texts shorter than a shingle form a single one. Rows that share an id
@@ -37,11 +37,9 @@ from bidlens.workspace import materialize, run_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # Bins per band and number of bands. A pair at 80 % similarity misses all of a level's buckets in about 1 of
-# 14,000, 7,000 and 5,000 cases.
-LEVELS = ((5, 24), (8, 48), (12, 120))
+# 14,000 and 5,000 cases.
+LEVELS = ((5, 24), (12, 120))
 PAIRED_BUCKET = 16
-# Centres that a document is compared with before its bucket counts as open.
-CENTRES_TRIED = 3
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -163,8 +161,9 @@ def _ordered(a, b) -> list:
     return [F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")]
 
 
-def _members(exploded: DataFrame) -> DataFrame:
+def _members(hashed: DataFrame) -> DataFrame:
     """(bucket, node, size) for the members of buckets that hold more than one node."""
+    exploded = hashed.distinct().select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
     shared = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return exploded.join(shared, "bucket")
 
@@ -180,17 +179,23 @@ def _stars(members: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").where("node != centre").select("node", "centre", "weight").distinct()
 
 
-def _next_centres(stars: DataFrame, roots: DataFrame, tried: DataFrame | None) -> DataFrame:
-    """For each node outside its centres' components, the heaviest centre it wasn't compared with."""
-    of_node, of_centre = roots.select(F.col("hi").alias("node"), F.col("lo").alias("a")), roots.select(F.col("hi").alias("centre"), F.col("lo").alias("b"))
-    apart = stars.join(of_node, "node", "left").join(of_centre, "centre", "left").where(F.coalesce("a", "node") != F.coalesce("b", "centre"))
-    pairs = apart.select("node", "weight", "centre", *_ordered(F.col("node"), F.col("centre")))
-    if tried is not None:
-        pairs = pairs.join(tried, ["hi", "lo"], "left_anti")
-    best = pairs.groupBy("node").agg(F.max(F.struct("weight", (-F.col("centre")).alias("minus"))).alias("top"))
+def _first_centres(stars: DataFrame) -> DataFrame:
+    """For each node, the heaviest of its centres."""
+    best = stars.groupBy("node").agg(F.max(F.struct("weight", (-F.col("centre")).alias("minus"))).alias("top"))
     return best.select(*_ordered(F.col("node"), -F.col("top.minus"))).distinct()
 
 
+def _between(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (hi, lo) whose ends lie in different components, with those components a and b."""
+    of_hi, of_lo = roots.select("hi", F.col("lo").alias("a")), roots.select(F.col("hi").alias("lo"), F.col("lo").alias("b"))
+    found = pairs.join(of_hi, "hi", "left").join(of_lo, "lo", "left")
+    return found.select("hi", "lo", F.coalesce("a", "hi").alias("a"), F.coalesce("b", "lo").alias("b")).where("a != b")
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    return _between(pairs, roots).select("hi", "lo")
+
+
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that still lie in several components, with their component."""
     found = members.join(roots.select(F.col("hi").alias("node"), "lo"), "node", "left").select(
@@ -204,12 +209,15 @@ def _cross_pairs(open_members: DataFrame) -> DataFrame:
     """Pairs across components within buckets of at most PAIRED_BUCKET members."""
     small = open_members.where(F.col("size") <= PAIRED_BUCKET)
     a, b = small.select("bucket", "node", "root"), small.select("bucket", F.col("node").alias("n2"), F.col("root").alias("r2"))
-    return a.join(b, "bucket").where("root != r2 and node > n2").select(F.col("node").alias("hi"), F.col("n2").alias("lo")).distinct()
+    return a.join(b, "bucket").where("root != r2 and node > n2").select(F.col("node").alias("hi"), F.col("n2").alias("lo"))
 
 
-def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after further links. Those found so far are stars already, so few rounds remain."""
-    return roots if links.isEmpty() else component_roots(roots.unionByName(links))
+def _joined(roots: DataFrame, links: DataFrame, path: str) -> DataFrame:
+    """The components after further links. Only components that a link joins go through the rounds again."""
+    merged = component_roots(_between(links, roots).select(*_ordered(F.col("a"), F.col("b"))))
+    moved = merged.select(F.col("hi").alias("lo"), F.col("lo").alias("new"))
+    followed = roots.join(moved, "lo", "left").select("hi", F.coalesce("new", "lo").alias("lo"))
+    return materialize(followed.unionByName(merged), path)
 
 
 def near_duplicate_components(
@@ -225,48 +233,41 @@ def near_duplicate_components(
     # The smallest id of a class stands for it. Equal sets have equal buckets.
     first = usable.groupBy("digest").agg(F.min("doc_id").alias("node"))
     classes = materialize(usable.select("doc_id", "digest").join(first, "digest").select("doc_id", "node"), f"{folder}/classes")
-    nodes = classes.where("doc_id = node").select("node").distinct()
+    nodes = classes.where("doc_id = node").select("doc_id").distinct()
     # An id on several rows ties their classes together.
-    links = classes.where("doc_id != node").select(F.col("doc_id").alias("hi"), F.col("node").alias("lo"))
+    several = classes.groupBy("doc_id").agg(F.min("node").alias("lo"), F.max("node").alias("most")).where("lo != most")
+    ties = classes.join(several, "doc_id").where("node != lo").select(F.col("node").alias("hi"), "lo")
+    roots = component_roots(ties)
 
-    exploded = (
-        usable.select("doc_id", "buckets").join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
-        .select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket")).distinct()
-    )
-    roots = component_roots(links)
+    hashed = usable.select("doc_id", "buckets").join(nodes, "doc_id")
     for level in range(len(LEVELS)):
         at = f"{folder}/level{level}"
-        members = materialize(_members(exploded), f"{at}/members")
-        stars = materialize(_stars(members), f"{at}/stars")
-        if stars.isEmpty():
+        members = materialize(_members(hashed), f"{at}/members")
+        if members.isEmpty():
             break
+        stars = materialize(_stars(members), f"{at}/stars")
         # Only texts of candidates are shuffled again from here on.
         wanted = members.select(F.col("node").alias("doc_id")).distinct()
         texts = materialize(source.join(wanted, "doc_id"), f"{at}/texts")
-        tried = None
-        for turn in range(CENTRES_TRIED):
-            candidates = materialize(_next_centres(stars, roots, tried), f"{at}/candidates{turn}")
-            if candidates.isEmpty():
-                break
-            tried = candidates if tried is None else tried.unionByName(candidates)
-            found = materialize(_confirmed(texts, candidates, shingle_words, percent), f"{at}/links{turn}")
-            roots = _joined(roots, found)
-        still_open = materialize(_open_members(members, roots), f"{at}/open")
-        pairs = _cross_pairs(still_open)
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["hi", "lo"], "left_anti"), f"{at}/pairs")
-        if not pairs.isEmpty():
-            roots = _joined(roots, materialize(_confirmed(texts, pairs, shingle_words, percent), f"{at}/pair_links"))
-        large = still_open.where(F.col("size") > PAIRED_BUCKET).select(F.col("node").alias("doc_id")).distinct()
-        if level + 1 == len(LEVELS) or large.isEmpty():
+        tried = materialize(_apart(_first_centres(stars), roots), f"{at}/first_candidates")
+        roots = _joined(roots, materialize(_confirmed(texts, tried, shingle_words, percent), f"{at}/first_links"), f"{at}/first_roots")
+        # Most members now share a component, so few star edges and pairs are left to try.
+        others = _apart(stars.select(*_ordered(F.col("node"), F.col("centre"))), roots)
+        pairs = others.unionByName(_cross_pairs(_open_members(members, roots))).distinct().join(tried, ["hi", "lo"], "left_anti")
+        rest = materialize(pairs, f"{at}/candidates")
+        roots = _joined(roots, materialize(_confirmed(texts, rest, shingle_words, percent), f"{at}/links"), f"{at}/roots")
+        if level + 1 == len(LEVELS):
             break
+        large = _open_members(members.where(F.col("size") > PAIRED_BUCKET), roots).select(F.col("node").alias("doc_id")).distinct()
         rows, bands = LEVELS[level + 1]
-        finer = with_computed(
+        hashed = with_computed(
             texts.join(large, "doc_id"), "text",
             lambda batch, r=rows, b=bands: [[buckets(text_shingles(t, shingle_words), r, b) for t in batch]],
             "buckets array<long>", keep=["doc_id"],
         )
-        exploded = finer.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket")).distinct()
-    of_doc = roots.select(F.col("hi").alias("doc_id"), F.col("lo").alias("root"))
+    # Only classes went through the rounds; their copies follow them here.
+    of_class = roots.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+    of_doc = classes.join(of_class, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("root"))
     return sets.join(of_doc, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
