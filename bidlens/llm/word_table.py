@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,7 +35,7 @@ from bidlens.llm.batches import arrow_schema, slices, text_bytes, with_computed
 from bidlens.sources.tables import read_table
 from bidlens.workspace import materialize, run_dir
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 32 << 20
 WORD_PARTS = 256
 REMEMBERED_WORDS = 500_000
 
@@ -65,38 +64,50 @@ def _restored(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def pack_block(block: int, doc_ids: list[int | None], texts: list[list[bytes]], parts: int) -> Iterator[dict]:
-    """The rows of one block. Word number n is word n // parts of part n % parts, frequent words first."""
-    lists: dict[int, list[bytes]] = {}
-    number: dict[bytes, int] = {}
-    for word, _ in Counter(w for text in texts for w in text).most_common():
-        part = zlib.crc32(word) % parts
+class _WordNumbers(dict):
+    """Numbers words in the order in which they first come."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = len(self)
+        return value
+
+
+def pack_block(block: int, doc_ids: list[int | None], texts: list[np.ndarray], words: dict[bytes, int], parts: int) -> Iterator[dict]:
+    """The rows of one block, whose texts are given as numbers of ``words``.
+
+    Stored word number n is word n // parts of part n % parts, frequent words first.
+    """
+    numbers = np.concatenate(texts)
+    by_number, lists = list(words), {}
+    stored = np.zeros(len(words), np.uint32)
+    for old in np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable").tolist():
+        part = zlib.crc32(by_number[old]) % parts
         own = lists.setdefault(part, [])
-        number[word] = len(own) * parts + part
-        own.append(word)
+        stored[old] = len(own) * parts + part
+        own.append(by_number[old])
     counts = np.array([len(t) for t in texts])
-    numbers = np.fromiter((number[w] for text in texts for w in text), np.uint32, int(counts.sum()))
-    yield {"block": block, "part": -1, "doc_ids": doc_ids, "counts": _squeezed(counts), "data": _squeezed(numbers)}
-    for part, words in lists.items():
-        yield {"block": block, "part": part, "doc_ids": None, "counts": None, "data": zstandard.compress(b" ".join(words), 3)}
+    yield {"block": block, "part": -1, "doc_ids": doc_ids, "counts": _squeezed(counts), "data": _squeezed(stored[numbers])}
+    for part, own in lists.items():
+        yield {"block": block, "part": part, "doc_ids": None, "counts": None, "data": zstandard.compress(b" ".join(own), 3)}
 
 
 def _split_blocks(docs: DataFrame, block_bytes: int, parts: int) -> DataFrame:
     schema = arrow_schema(BLOCK_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+        block, ids, texts, words, size = TaskContext.get().partitionId() << 32, [], [], _WordNumbers(), 0
         for batch in batches:
             for piece in slices(batch, "text"):
                 ids += piece.column("doc_id").to_pylist()
                 # bytes.split() cuts at ASCII white space only; tokenizers see any other as part of a word.
-                texts += [t.split() for t in text_bytes(piece, "text")]
+                for own in map(bytes.split, text_bytes(piece, "text")):
+                    texts.append(np.fromiter(map(words.__getitem__, own), np.uint32, len(own)))
                 size += piece.column("text").nbytes
                 if size >= block_bytes:
-                    yield pa.RecordBatch.from_pylist(list(pack_block(block, ids, texts, parts)), schema)
-                    block, ids, texts, size = block + 1, [], [], 0
+                    yield pa.RecordBatch.from_pylist(list(pack_block(block, ids, texts, words, parts)), schema)
+                    block, ids, texts, words, size = block + 1, [], [], _WordNumbers(), 0
         if ids:
-            yield pa.RecordBatch.from_pylist(list(pack_block(block, ids, texts, parts)), schema)
+            yield pa.RecordBatch.from_pylist(list(pack_block(block, ids, texts, words, parts)), schema)
 
     return docs.mapInArrow(run, BLOCK_SCHEMA)
 
