@@ -26,8 +26,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(p.default is None for p in params[2:]):
                 found.setdefault(name, fn)
     return found
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import apps
 from bidlens.plans import inputs
-from bidlens.sinks.files import write_new_version
+from bidlens.sinks.files import read_newest_version, write_new_version
 from bidlens.workspace import run_dir
 
 
@@ -25,12 +25,16 @@ def app_dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.dictionary_conflicts(inputs.dictionary_lines(spark, data_dir))
 
 
-def publish_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts the dictionary into the app-name store, written as a new store version."""
-    store = inputs.app_store(spark, data_dir)
+def publish_app_dictionary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Upserts the dictionary into the app-name store, written as a new store version.
+
+    With ``store_root``, the newest version there is updated; the stored table
+    starts the first one.
+    """
+    root = store_root or f"{run_dir(spark, 'publish_app_dictionary')}/app_store"
+    store = read_newest_version(spark, root, inputs.app_store(spark, data_dir))
     published = apps.publish_app_dictionary(store, inputs.dictionary(spark, data_dir))
-    path = write_new_version(published, f"{run_dir(spark, 'publish_app_dictionary')}/app_store", "1")
-    return spark.read.parquet(path)
+    return write_new_version(published, root)
 
 
 def app_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:

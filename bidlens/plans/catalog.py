@@ -36,9 +36,9 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.raw_log_csv(spark, data_dir)
 
 
-def log_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the CSV-ingested log as Parquet (replacing earlier output) and reads it back."""
-    out = f"{run_dir(spark, 'log_to_parquet')}/log"
+def log_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stores the CSV-ingested log as Parquet, as the next version under ``output``, and reads it back."""
+    out = files.next_version_path(spark, output or run_dir(spark, "log_to_parquet"))
     files.write_log(inputs.raw_log_csv(spark, data_dir), out)
     return spark.read.parquet(out)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import geo, identity
 from bidlens.plans import inputs
-from bidlens.sinks.files import write_new_version
+from bidlens.sinks.files import read_newest_version, write_new_version
 from bidlens.workspace import run_dir
 
 
@@ -28,16 +28,18 @@ def extract_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_and_store_cache(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Refreshes the area cache with the stored answers and writes it as a new version under ``root``."""
+    """Refreshes the area cache with the stored answers and writes it as the next version under ``root``."""
     resolved = geo.extract_business_areas(inputs.geocoder_responses(spark, data_dir))
-    refreshed = geo.refresh_area_cache(inputs.area_cache(spark, data_dir), resolved)
-    path = write_new_version(refreshed, root, "1")
-    return spark.read.parquet(path)
+    refreshed = geo.refresh_area_cache(read_newest_version(spark, root, inputs.area_cache(spark, data_dir)), resolved)
+    return write_new_version(refreshed, root)
 
 
-def refresh_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refreshed area cache, written as a new version (the version read is never overwritten)."""
-    return refresh_and_store_cache(spark, data_dir, f"{run_dir(spark, 'refresh_area_cache')}/area_cache")
+def refresh_area_cache(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+    """The refreshed area cache, written as a new version (the version read is never overwritten).
+
+    With ``cache_root``, the newest version there is refreshed.
+    """
+    return refresh_and_store_cache(spark, data_dir, cache_root or f"{run_dir(spark, 'refresh_area_cache')}/area_cache")
 
 
 def lookup_business_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,11 +92,14 @@ def identified_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_counts(tagged)
 
 
-def user_profiles_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted tag profiles of identified users, written as one text line per user."""
+def user_profiles_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Weighted tag profiles of identified users, written as one text line per user.
+
+    Fails if ``output`` exists.
+    """
     out = run_dir(spark, "user_profiles_text_export")
     result = materialize(identified_profile_counts(spark, data_dir), f"{out}/rows")
-    files.write_text(render.profile_lines(result), f"{out}/text", mode="errorifexists")
+    files.write_text(render.profile_lines(result), output or f"{out}/text", mode="errorifexists")
     return result
 
 
@@ -144,12 +147,12 @@ def unified_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_profiles_geo_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profiles_geo_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profiles of all users (anonymous ones too) with a business-area tag from the refreshed cache.
 
     Steps: write the geocoding worklist of uncached cells, refresh and store
     the area cache, look areas up by cell, tag, count, and write one text line
-    per user (replacing earlier output).
+    per user, as the next version under ``output``.
     """
     out = run_dir(spark, "user_profiles_geo_job")
     log = inputs.log(spark, data_dir)
@@ -161,6 +164,6 @@ def user_profiles_geo_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = tags.event_tags(with_area, inputs.dictionary(spark, data_dir), inputs.stop_words(spark, data_dir),
                              extra=[business_area_tags(F.col("business"))])
     result = materialize(profiles.profile_counts(tagged), f"{out}/rows")
-    files.write_text(render.profile_lines(result), f"{out}/text", mode="overwrite")
+    files.write_text(render.profile_lines(result), files.next_version_path(spark, output or f"{out}/text"))
     return result
 

@@ -44,11 +44,14 @@ REGION_FUNNEL_TABLE = "region_funnel"
 
 # ---------------------------------------------------------------- city and province counts
 
-def city_counts_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per province and city, exported as JSON lines in one folder per province and city."""
+def city_counts_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Events per province and city, exported as JSON lines in one folder per province and city.
+
+    Fails if ``output`` exists.
+    """
     out = run_dir(spark, "city_counts_json_export")
     result = materialize(counts.city_counts(inputs.log(spark, data_dir)), f"{out}/rows")
-    files.write_json_partitioned(result, f"{out}/json", ["provincename", "cityname"],
+    files.write_json_partitioned(result, output or f"{out}/json", ["provincename", "cityname"],
                                  ["provincename", "cityname"], mode="errorifexists")
     return result
 
@@ -60,37 +63,44 @@ def city_counts_db_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def province_counts_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per province as one JSON-lines file ordered from fewest events to most."""
-    out = f"{run_dir(spark, 'province_counts_export')}/json"
+def province_counts_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Events per province as one JSON-lines file ordered from fewest events to most.
+
+    Each run writes the next version under ``output``.
+    """
+    out = files.next_version_path(spark, output or run_dir(spark, "province_counts_export"))
     files.write_json_ordered(counts.province_counts(inputs.log(spark, data_dir)), out,
-                             ["event_count", "provincename"], mode="overwrite")
+                             ["event_count", "provincename"], mode="errorifexists")
     return files.read_json(spark, out, PROVINCE_COUNT_SCHEMA)
 
 
-def city_counts_by_count_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per province and city as one JSON-lines file ordered by province, then count."""
-    out = f"{run_dir(spark, 'city_counts_by_count_export')}/json"
+def city_counts_by_count_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Events per province and city as one JSON-lines file ordered by province, then count.
+
+    Each run writes the next version under ``output``.
+    """
+    out = files.next_version_path(spark, output or run_dir(spark, "city_counts_by_count_export"))
     files.write_json_ordered(counts.city_counts(inputs.log(spark, data_dir)), out,
-                             ["provincename", "event_count", "cityname"], mode="overwrite")
+                             ["provincename", "event_count", "cityname"], mode="errorifexists")
     return files.read_json(spark, out, CITY_COUNT_SCHEMA)
 
 
 def city_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines per province and city from fields 24 and 25, written as ordered tuple text."""
+    """Raw lines per province and city from fields 24 and 25, printed as ordered tuple text."""
     out = run_dir(spark, "city_counts_from_lines")
     result = materialize(counts.city_counts_from_lines(inputs.raw_lines(spark, data_dir)), f"{out}/rows")
     text = render.key_count_lines(result, ["provincename", "cityname"], keep=["cityname", "provincename"])
-    files.write_text_ordered(text, f"{out}/text", ["cityname", "provincename"])
+    files.print_lines(text.orderBy("cityname", "provincename").select("value"))
     return result
 
 
-def province_city_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_city_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw-line city counts as one text folder per province, cities from fewest events to most.
 
     Returns the rows as read back from the folders (a province of '' reads as NULL).
+    Fails if ``output`` exists.
     """
-    out = f"{run_dir(spark, 'province_city_files')}/text"
+    out = output or f"{run_dir(spark, 'province_city_files')}/text"
     result = counts.city_counts_from_lines(inputs.raw_lines(spark, data_dir))
     lines = render.key_count_lines(result, ["provincename", "cityname"],
                                    keep=["provincename", "cityname", "event_count"])
@@ -124,10 +134,10 @@ def region_funnel_db_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_funnel_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row-rule funnel per province and city, written as tuple text lines."""
+    """The row-rule funnel per province and city, printed as tuple text lines."""
     out = run_dir(spark, "region_funnel_row_rules")
     result = materialize(funnel.region_funnel(inputs.log(spark, data_dir), "row"), f"{out}/rows")
-    files.write_text(render.funnel_lines(result, ["provincename", "cityname"]), f"{out}/text")
+    files.print_lines(render.funnel_lines(result, ["provincename", "cityname"]))
     return result
 
 
@@ -202,23 +212,29 @@ def media_funnel_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel(named, ["appname"], "row")
 
 
-def media_funnel_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-rule funnel per app name from the raw log and the dictionary file, written as text."""
+def media_funnel_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Row-rule funnel per app name from the raw log and the dictionary file, written as text.
+
+    Fails if ``output`` exists.
+    """
     out = run_dir(spark, "media_funnel_text_export")
     raw = inputs.raw_log_text(spark, data_dir).where(F.col("appid") != "")
     named = fill_app_name(raw, inputs.dictionary(spark, data_dir))
     result = materialize(funnel.funnel(named, ["appname"], "row"), f"{out}/rows")
-    files.write_text(render.funnel_lines(result, ["appname"]), f"{out}/text", mode="errorifexists")
+    files.write_text(render.funnel_lines(result, ["appname"]), output or f"{out}/text", mode="errorifexists")
     return result
 
 
-def media_funnel_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-rule funnel per app name from the raw log, blank names filled from the app-name store."""
+def media_funnel_from_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Row-rule funnel per app name from the raw log, blank names filled from the app-name store.
+
+    Each run writes its text as the next version under ``output``.
+    """
     out = run_dir(spark, "media_funnel_from_store")
     raw = inputs.raw_log_text(spark, data_dir).where(F.col("appid") != "")
     named = fill_app_name_from_store(raw, inputs.app_store(spark, data_dir))
     result = materialize(funnel.funnel(named, ["appname"], "row"), f"{out}/rows")
-    files.write_text(render.funnel_lines(result, ["appname"]), f"{out}/text", mode="overwrite")
+    files.write_text(render.funnel_lines(result, ["appname"]), files.next_version_path(spark, output or f"{out}/text"))
     return result
 
 

@@ -1,14 +1,17 @@
 """File outputs: partitioned and ordered JSON lines, text reports, versioned tables.
 
 Save modes follow what each job promises: exports that must not clobber earlier
-results use ``errorifexists``; reports that are re-run use ``overwrite``;
-day-partitioned reports replace only the partitions present in the new data.
+results use ``errorifexists``; reports and stores that are renewed get a new
+version folder, and readers take the newest; day-partitioned reports replace
+only the partitions present in the new data.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,14 +52,10 @@ def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None
     lines.write.mode(mode).text(path)
 
 
-def show_lines(lines: DataFrame, n: int = 20) -> None:
-    """Prints the first ``n`` text lines to the console (for inspecting small reports)."""
-    lines.show(n, truncate=False)
-
-
-def write_text_ordered(lines: DataFrame, path: str, order: Sequence[str], mode: str = "errorifexists") -> None:
-    """One text file of lines in the given order; ``order`` columns are dropped."""
-    lines.repartition(1).sortWithinPartitions(*order).select("value").write.mode(mode).text(path)
+def print_lines(lines: DataFrame) -> None:
+    """Prints every text line to the console; the driver holds one partition at a time."""
+    for row in lines.toLocalIterator():
+        print(row["value"])
 
 
 def write_partitioned_text(lines: DataFrame, path: str, key: str, order: Sequence[str],
@@ -77,11 +76,34 @@ def write_parquet_by_day(df: DataFrame, path: str, day: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
 
 
-def write_new_version(df: DataFrame, root: str, version: str) -> str:
-    """Writes a table as a new version folder under ``root`` and returns its path.
+def newest_version(spark: SparkSession, root: str) -> int:
+    """The number of the newest version folder under ``root``; 0 where there is none."""
+    try:
+        stored = spark.read.option("recursiveFileLookup", True).text(root).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return max((int(n) for path in stored for n in re.findall(r"/version=(\d+)/", path)), default=0)
 
-    The version being read stays untouched; readers switch by path.
-    """
-    path = f"{root.rstrip('/')}/version={version}"
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Where the version after the newest one goes. Earlier versions stay."""
+    return version_path(root, newest_version(spark, root) + 1)
+
+
+def write_new_version(df: DataFrame, root: str) -> DataFrame:
+    """Writes a table as the next version under ``root`` and reads it back."""
+    path = next_version_path(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
-    return path
+    return df.sparkSession.read.parquet(path)
+
+
+def read_newest_version(spark: SparkSession, root: str, first: DataFrame) -> DataFrame:
+    """The newest version under ``root``, or ``first`` where there is none yet."""
+    newest = newest_version(spark, root)
+    return spark.read.parquet(version_path(root, newest)) if newest else first

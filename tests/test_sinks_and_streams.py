@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 import oracle
 from bidlens.operators import counts, funnel
-from bidlens.plans import inputs, reports
+from bidlens.plans import apps, inputs, reports
 from bidlens.sinks import files
 from bidlens.sources import raw_log
 from bidlens.streaming import jobs
@@ -75,11 +75,36 @@ def test_daily_report_replaces_only_present_days(spark, out_dir):
 
 
 def test_new_versions_never_overwrite(spark, out_dir):
-    df = spark.createDataFrame([("a", "x")], "appid string, appname string")
-    p = files.write_new_version(df, f"{out_dir}/store", "1")
+    root, first = f"{out_dir}/store", spark.createDataFrame([("a", "x")], "appid string, appname string")
+    assert files.read_newest_version(spark, root, first).collect() == first.collect()
+    for n in range(1, 12):
+        files.write_new_version(first.withColumn("appname", F.lit(str(n))), root)
+    assert files.read_newest_version(spark, root, first).first().appname == "11"
+    assert spark.read.parquet(files.version_path(root, 1)).first().appname == "1"
+    files.write_new_version(first.limit(0), root)
+    assert files.read_newest_version(spark, root, first).isEmpty()
+
+
+def test_later_publishes_keep_earlier_app_ids(spark, out_dir):
+    for name, line in (("one", "a1:First"), ("two", "a2:Second")):
+        spark.createDataFrame([(1, line)], "line_no long, value string").write.parquet(f"{out_dir}/{name}/app_dict_lines.parquet")
+        spark.createDataFrame([("a0", "Stored")], "appid string, appname string").write.parquet(f"{out_dir}/{name}/app_store.parquet")
+        published = apps.publish_app_dictionary(spark, f"{out_dir}/{name}", f"{out_dir}/live")
+    assert {r.appid for r in published.collect()} == {"a0", "a1", "a2"}
+
+
+def test_exports_on_one_path_fail_or_add_a_version(spark, sf001, out_dir):
+    reports.city_counts_json_export(spark, sf001, f"{out_dir}/once")
     with pytest.raises(AnalysisException):
-        files.write_new_version(df, f"{out_dir}/store", "1")
-    assert spark.read.parquet(p).count() == 1
+        reports.city_counts_json_export(spark, sf001, f"{out_dir}/once")
+    for _ in range(2):
+        reports.province_counts_export(spark, sf001, f"{out_dir}/renewed")
+    assert files.newest_version(spark, f"{out_dir}/renewed") == 2
+
+
+def test_console_reports_print_every_line(spark, sf001, capsys):
+    rows = reports.city_counts_from_lines(spark, sf001).count()
+    assert rows == len(capsys.readouterr().out.splitlines())
 
 
 def _land(spark, landing, lines_df):
