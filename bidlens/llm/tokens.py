@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -39,9 +38,10 @@ END_ID = 0
 BLOCK_IDS = 1 << 20
 SELECT_EVERY = 64
 CACHED_PIECES = 400_000
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
-# White space followed by a space; tokenizers may join such runs, so texts aren't cut near them.
-_RUNS = [(c + " ").encode() for c in map(chr, range(0x3001)) if c.isspace()]
+PIECES_AT_ONCE = 2000
 
 BLOCK_SCHEMA = (
     "shard int, block int, n_ids long, doc_ids array<long>, width int, ids binary, "
@@ -107,25 +107,51 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.kind = "H" if self.width == 2 else "I"
         self.known: dict[bytes, bytes] = {}
+        # Pieces that end in white space. Tokenizers may join it with a space after it.
+        self.open_ended: set[bytes] = set()
+        words = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.starts_piece = np.zeros(max(words.values()) + 1, bool)
+        self.starts_piece[[i for word, i in words.items() if word.startswith(SPACE)]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.kind, e.ids).tobytes() for e in found]
+        return [np.array(e.ids, f"<u{self.width}") for e in found]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Remembers the ids of new pieces. Most are encoded many at once and told apart by their leading spaces."""
+        alone, together = [], []
+        for piece in pieces:
+            # The first piece of a text has no space before it; a mark that no UTF-8 text holds tells it apart.
+            shown = piece[1:].decode() if piece[:1] == b"\xff" else " " + piece.decode()
+            if shown[-1:].isspace():
+                self.open_ended.add(piece)
+            (together if shown[:1] == " " and not shown[-1:].isspace() else alone).append((piece, shown))
+        runs = [together[k : k + PIECES_AT_ONCE] for k in range(0, len(together), PIECES_AT_ONCE)]
+        for run, ids in zip(runs, self._encode(["".join(shown for _, shown in run) for run in runs]), strict=True):
+            starts = (np.flatnonzero(self.starts_piece[ids]) * self.width).tolist()
+            if len(starts) != len(run):
+                alone += run
+                continue
+            data = ids.tobytes()
+            for (piece, _), start, end in zip(run, starts, [*starts[1:], len(data)], strict=True):
+                self.known[piece] = data[start:end]
+        for (piece, _), ids in zip(alone, self._encode([shown for _, shown in alone]), strict=True):
+            self.known[piece] = ids.tobytes()
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as a little-endian array."""
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
+            self.open_ended.clear()
         known = self.known
-        # The first piece has no space before it; a mark that no UTF-8 text holds tells it apart.
-        cut = [None if any(run in t for run in _RUNS) else (b"\xff" + t).split(b" ") for t in texts]
-        new = [p for p in {p for pieces in cut if pieces for p in pieces} if p not in known]
-        shown = [(p[1:] if p[:1] == b"\xff" else b" " + p).decode() for p in new]
-        known.update(zip(new, self._encode(shown), strict=True))
-        whole = iter(self._encode([t.decode() for t, pieces in zip(texts, cut, strict=True) if pieces is None]))
-        return [next(whole) if pieces is None else b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        cut = [(b"\xff" + t).split(b" ") for t in texts]
+        self._learn([p for p in {p for pieces in cut for p in pieces} if p not in known])
+        return [
+            b"".join(map(known.__getitem__, pieces)) if self.open_ended.isdisjoint(pieces[:-1])
+            else self._encode([text.decode()])[0].tobytes()
+            for text, pieces in zip(texts, cut, strict=True)
+        ]
 
 
 @lru_cache(maxsize=2)
