@@ -154,13 +154,17 @@ def daily_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'daily_region_funnel')}/parquet"
     log = inputs.log(spark, data_dir).withColumn("event_date", event_date("requestdate"))
     result = funnel.funnel(log, ["event_date", "provincename", "cityname"], "sql")
+    return _stored_by_day(spark, result, out).select("event_date", "provincename", "cityname", *FUNNEL_METRICS)
+
+
+def _stored_by_day(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
+    """Writes a report partitioned by event_date, replacing only the days it holds, and reads it back."""
     files.write_parquet_by_day(result, out, "event_date")
     schema = T.StructType(
         [f for f in result.schema.fields if f.name != "event_date"]
         + [T.StructField("event_date", T.DateType())]
     )
-    back = spark.read.schema(schema).parquet(out)
-    return back.select("event_date", "provincename", "cityname", *FUNNEL_METRICS)
+    return spark.read.schema(schema).parquet(out)
 
 
 def funnel_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +216,15 @@ def media_funnel_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel(named, ["appname"], "row")
 
 
+def app_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-rule funnel per event day and app name, stored by day so that one day can be refreshed alone."""
+    out = f"{run_dir(spark, 'app_funnel_by_day')}/parquet"
+    log = filter_has_app(inputs.log(spark, data_dir)).withColumn("event_date", event_date("requestdate"))
+    named = fill_app_name(log, inputs.dictionary(spark, data_dir))
+    result = funnel.funnel(named, ["event_date", "appname"], "row")
+    return _stored_by_day(spark, result, out).select("event_date", "appname", *FUNNEL_METRICS)
+
+
 def media_funnel_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Row-rule funnel per app name from the raw log and the dictionary file, written as text.
 

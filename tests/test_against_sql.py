@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from bidlens.plans import apps, geo, ingest, profiles, reports, sql
+from bidlens.plans import apps, audience, geo, ingest, profiles, reports, sql
 
-JOB_MODULES = [reports, apps, profiles, geo, ingest]
+JOB_MODULES = [reports, apps, profiles, geo, ingest, audience]
 
 
 def job(name):
@@ -31,7 +31,8 @@ def test_job_matches_sql(spark, sf001, duck_sf001, name):
 
 
 @pytest.mark.parametrize("name", ["region_funnel_db_export", "event_tags", "user_profiles_geo_job",
-                                  "quarantine_bad_lines", "media_funnel_from_store", "column_quality_report"])
+                                  "quarantine_bad_lines", "media_funnel_from_store", "column_quality_report",
+                                  "advertiser_statement", "click_attribution", "shared_identities", "app_retention"])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     got = oracle.spark_rows(job(name)(spark, odd))
