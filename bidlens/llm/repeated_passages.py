@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by MinHash banding of paragraphs.
+"""Passages that repeat across documents, by content-cut paragraphs that are equal or alike.
 
 A passage may stand anywhere, also within a line, so paragraphs are cut by
 content: wherever a word pair has the smallest hash of its surroundings, a
@@ -6,10 +6,14 @@ paragraph of ``PARAGRAPH_WORDS`` words begins. Any shared run of
 ``PARAGRAPH_WORDS`` + ``ANCHOR_WINDOW`` words holds a whole paragraph that
 begins at the same word in every copy.
 
-Paragraphs get a short MinHash signature in bands tuned for high recall.
-Within a band, each paragraph is tied to the first one only. Equal paragraphs
-are confirmed by their digest, others by the exact Jaccard similarity of their
-word shingles. Components of similar paragraphs form clusters; a cluster stays
+Equal paragraphs share a digest. Two others are alike from a Jaccard similarity
+of 80 % of their word shingles on, repeated ones counted as often as they
+stand: of 20 shingles each, 18 must be common. As shingles overlap, those 18
+follow each other in both, unless words repeat within the paragraph. So a
+paragraph gets one key for each run of 18 shingles, and one with such a repeat
+a key for each choice of 18. Alike paragraphs are those that share a
+key, so no pair is left out, however many variants a passage has, and none has
+to be compared. Components of alike paragraphs form clusters; a cluster stays
 in the first document that holds it and is a removal in all others.
 
 Defined results: null and short texts have no paragraphs. Repeated rows with
@@ -19,15 +23,16 @@ one id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm.batches import arrow_schema, slices, text_bytes, with_computed
 from bidlens.llm.decontaminate import joined_spans
-from bidlens.llm.near_duplicates import similar, text_shingles, word_hashes
+from bidlens.llm.near_duplicates import word_hashes
 from bidlens.operators.graph import component_roots
 from bidlens.sources.tables import read_table
 from bidlens.workspace import materialize, run_dir
@@ -35,9 +40,9 @@ from bidlens.workspace import materialize, run_dir
 PARAGRAPH_WORDS = 24
 ANCHOR_WINDOW = 26
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 80
-# Two smallest hashes in each of four bands: 98 % of pairs at 80 % similarity meet in one.
-BANDS, BAND_ROWS = 4, 2
+SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+# Common shingles of two paragraphs at a similarity of 80 %: 18 / 22 is above it, 17 / 23 below.
+COMMON = 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,65 +63,106 @@ def paragraph_starts(hashes: np.ndarray) -> np.ndarray:
     return np.unique(len(pairs) - 1 - (np.arange(len(windows)) + windows.argmin(1)))
 
 
-def paragraph_bands(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each paragraph, a digest of its words and one number per band."""
-    n = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    shingles = np.zeros(max(0, len(hashes) - SHINGLE_WORDS + 1), np.uint64)
-    for i in range(SHINGLE_WORDS):
-        shingles = _mixed(shingles) + hashes[i : len(shingles) + i]
-    own = _mixed(shingles)[starts[:, None] + np.arange(n)]
-    digest = np.zeros(len(starts), np.uint64)
-    for i in range(n):
-        digest = _mixed(digest) + own[:, i]
-    bands = np.zeros((len(starts), BANDS), np.uint64)
-    for band in range(BANDS):
-        for row in range(BAND_ROWS):
-            salt = _mixed(np.array([band * BAND_ROWS + row + 1], np.uint64))
-            bands[:, band] = _mixed(bands[:, band] + np.uint64(band + 1)) + _mixed(own ^ salt).min(1)
-    return digest.view(np.int64), bands.view(np.int64)
-
-
-def _paragraph_bands(docs: DataFrame) -> DataFrame:
-    """(band, doc_id, start, digest), one row for each paragraph and band."""
-    fields = "band long, doc_id long, start int, digest long"
+def _runs(own: np.ndarray, length: int) -> np.ndarray:
+    """For each row, a digest of every run of ``length`` shingles."""
+    out = np.zeros((len(own), own.shape[1] - length + 1), np.uint64)
+    for i in range(length):
+        out = _mixed(out) + own[:, i : i + out.shape[1]]
+    return _mixed(out)
+
+
+def paragraph_keys(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each paragraph: a digest of its words, one of each run of COMMON shingles, and the shingles if words repeat in it, else zeros.
+
+    Common shingles can stand in another order or distance only where the two
+    shingles at a break hold the same words: three or more, or two if both
+    other shingles stand at that break. Such a pair repeats one or two words
+    further on, or from one end of the paragraph to the other.
+    """
+    words = hashes[starts[:, None] + np.arange(PARAGRAPH_WORDS)]
+    own = _runs(words, SHINGLE_WORDS)
+    pairs, triples = _runs(words, 2), np.sort(_runs(words, 3), axis=1)
+    repeats = (triples[:, 1:] == triples[:, :-1]).any(1)
+    for distance in (1, 2, *range(SHINGLES, pairs.shape[1])):
+        repeats |= (pairs[:, distance:] == pairs[:, :-distance]).any(1)
+    return _runs(own, SHINGLES)[:, 0].view(np.int64), _runs(own, COMMON).view(np.int64), np.where(repeats[:, None], own, np.uint64(0)).view(np.int64)
+
+
+def choice_keys(own: np.ndarray, smallest: int, dropped: int = SHINGLES - COMMON) -> np.ndarray:
+    """For each row, a key for every choice of all but ``dropped`` of its ``smallest`` shingles.
+
+    Rows with COMMON shingles in common share a key: at most ``dropped`` of
+    their smallest ones are not common. Repeated shingles are numbered first.
+    """
+    own = np.sort(own.view(np.uint64), axis=1)
+    place = np.arange(own.shape[1])
+    new = np.c_[np.ones(len(own), bool), own[:, 1:] != own[:, :-1]]
+    nth = place - np.maximum.accumulate(np.where(new, place, 0), axis=1)
+    own = np.sort(_mixed(own + nth.astype(np.uint64) * _MIX), axis=1)[:, :smallest]
+    without = np.array(list(combinations(range(smallest), dropped)))
+    return _mixed(own.sum(1)[:, None] - own[:, without].sum(2)).view(np.int64)
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """One row per paragraph: doc_id, start, digest, runs, shingles (empty unless words repeat)."""
+    fields = "doc_id long, start int, digest long, runs array<long>, shingles array<long>"
     schema = arrow_schema(fields)
 
+    def lists(values: np.ndarray, filled: np.ndarray, kind: pa.DataType) -> pa.Array:
+        offsets = np.r_[0, np.cumsum(filled * values.shape[1])].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[filled].ravel())).cast(kind)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                columns = [[], [], [], []]
+                found = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), text_bytes(part, "text"), strict=True):
                     hashes = word_hashes(text.lower().split())
                     starts = paragraph_starts(hashes)
                     if len(starts):
-                        digest, bands = paragraph_bands(hashes, starts)
-                        for column, values in zip(columns, (bands.ravel(), np.full(bands.size, doc_id), np.repeat(starts, BANDS), np.repeat(digest, BANDS)), strict=True):
-                            column.append(values)
-                if columns[0]:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+                        found.append((np.full(len(starts), doc_id), starts, *paragraph_keys(hashes, starts)))
+                if found:
+                    ids, starts, digests, runs, shingles = map(np.concatenate, zip(*found, strict=True))
+                    columns = [pa.array(c, f.type) for c, f in zip((ids, starts, digests), schema)]
+                    columns += [lists(runs, np.ones(len(runs), bool), schema.types[3]), lists(shingles, shingles.any(1), schema.types[4])]
+                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return docs.where("doc_id is not null").mapInArrow(run, fields)
 
 
-def _confirmed_links(docs: DataFrame, near: DataFrame, folder: str) -> DataFrame:
-    """Digest pairs (hi, lo) of unequal paragraphs whose word shingles are alike."""
-    wanted = near.select(F.explode(F.array("doc_id", "first.doc_id")).alias("doc_id")).distinct()
-    texts = materialize(docs.join(wanted, "doc_id"), f"{folder}/texts")
+def _choices(paragraphs: DataFrame, smallest: int) -> DataFrame:
+    """(digest, key) for the choice keys of paragraphs with their shingles."""
+    fields = "digest long, key long"
+    schema = arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2_000):
+                part = batch.slice(at, 2_000)
+                keys = choice_keys(part.column("shingles").flatten().to_numpy().reshape(-1, SHINGLES), smallest)
+                digests = np.repeat(part.column("digest").to_numpy(), keys.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(keys.ravel())], schema=schema)
+
+    return paragraphs.select("digest", "shingles").mapInArrow(run, fields)
 
-    def passage(doc, start):
-        words = F.filter(F.split("text", r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
-        return F.array_join(F.slice(words, F.col(start) + 1, PARAGRAPH_WORDS), " ")
 
-    pairs = near.select("digest", F.col("first.digest").alias("other"), "doc_id", "start", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
-    pairs = pairs.dropDuplicates(["digest", "other"])
-    left = pairs.join(texts, "doc_id").select("digest", "other", F.col("first_doc").alias("doc_id"), "first_start", passage("doc_id", "start").alias("own"))
-    both = left.join(texts, "doc_id").select("digest", "other", F.concat_ws("\n", "own", passage("doc_id", "first_start")).alias("pair"))
+def _shared(keys: DataFrame, path: str) -> DataFrame:
+    """(digest, lo) for the keys that several digests have, lo being the smallest of them."""
+    # Stored before the join, so that a very common key can be split.
+    shared = keys.groupBy("key").agg(F.min("digest").alias("lo"), F.max("digest").alias("most")).where("lo != most")
+    return keys.join(materialize(shared.select("key", "lo"), path), "key").select("digest", "lo")
 
-    def compute(batch: list[bytes]) -> list[list]:
-        return [[similar(*(text_shingles(t, SHINGLE_WORDS) for t in pair.split(b"\n")), SIMILARITY_PERCENT) for pair in batch]]
 
-    alike = with_computed(both, "pair", compute, "alike boolean", keep=["digest", "other"]).where("alike")
-    return alike.select(F.greatest("digest", "other").alias("hi"), F.least("digest", "other").alias("lo"))
+def _links(paragraphs: DataFrame, folder: str) -> DataFrame:
+    """Digest pairs (hi, lo) that tie all alike paragraphs together."""
+    by_run = _shared(paragraphs.select("digest", F.explode("runs").alias("key")), f"{folder}/runs")
+    close = materialize(paragraphs.where("size(shingles) > 0").select("digest", "shingles").dropDuplicates(["digest"]), f"{folder}/repeats")
+    # Alike ones share such keys of their smallest shingles too. Few others do, so few get all their keys.
+    for smallest in (4, 8):
+        others = _shared(_choices(close, smallest), f"{folder}/keys{smallest}").select("digest").distinct()
+        close = materialize(close.join(others, "digest"), f"{folder}/close{smallest}")
+    by_choice = _shared(_choices(close, SHINGLES), f"{folder}/choices")
+    return by_run.unionByName(by_choice).where("digest != lo").select(F.col("digest").alias("hi"), "lo").distinct()
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -126,21 +172,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     folder = run_dir(docs.sparkSession, "repeated_passages")
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    in_band = Window.partitionBy("band").orderBy("doc_id", "start")
-    place = F.struct("doc_id", "start", "digest")
-    tied = _paragraph_bands(source).withColumn("first", F.first(place).over(in_band)).where("first.doc_id != doc_id")
-    tied = materialize(tied.select("doc_id", "start", "digest", "first").distinct(), f"{folder}/tied")
-    near = tied.where("digest != first.digest")
-    links = materialize(_confirmed_links(source, near, folder), f"{folder}/links")
-    roots = component_roots(links).select(F.col("hi").alias("digest"), F.col("lo").alias("root"))
-
-    equal = tied.where("digest = first.digest")
-    linked = near.join(roots.select("digest").union(roots.select("root")).distinct(), "digest", "left_semi")
-    places = equal.unionByName(linked).select(F.explode(F.array(place, "first")).alias("place")).select("place.*").distinct()
-    clusters = places.join(roots, "digest", "left").select("doc_id", "start", F.coalesce("root", "digest").alias("cluster"))
-    clusters = materialize(clusters.distinct(), f"{folder}/clusters")
+    paragraphs = materialize(_paragraphs(source), f"{folder}/paragraphs")
+    roots = component_roots(_links(paragraphs, folder)).select(F.col("hi").alias("digest"), F.col("lo").alias("root"))
+    clusters = paragraphs.join(roots, "digest", "left").select("doc_id", "start", F.coalesce("root", "digest").alias("cluster"))
+    clusters = materialize(clusters, f"{folder}/clusters")
     # Stored before the join, so that a very common passage can be split.
-    firsts = materialize(clusters.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("kept")), f"{folder}/firsts")
+    firsts = clusters.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.max("doc_id").alias("last"))
+    firsts = materialize(firsts.where("kept.doc_id != last").select("cluster", "kept"), f"{folder}/firsts")
     removed = clusters.join(firsts, "cluster").where("doc_id != kept.doc_id")
     span = F.struct(F.col("start"), (F.col("start") + PARAGRAPH_WORDS).alias("end"))
     by_doc = removed.groupBy("doc_id").agg(F.collect_set(span).alias("spans"), F.collect_set("kept.doc_id").alias("first_doc_ids"))
