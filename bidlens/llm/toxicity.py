@@ -8,8 +8,11 @@ Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator"
 toxic texts is taken out of their loss, and the remainder is kept from going
 below zero. Word beginnings let the model recognise unseen inflections.
 
-Fitting happens on a bounded sample of labelled rows (``max_rows``); scoring
-reads every whole text once, in the tasks, without a shuffle.
+Fitting happens on two bounded samples, of confirmed toxic texts and of the
+others (``max_rows`` each), so rare toxic texts are not lost. The share of toxic
+texts among the unlabelled ones is estimated from the samples, after Elkan and
+Noto, "Learning Classifiers from Only Positive and Unlabeled Data" (KDD 2008).
+Scoring reads every whole text once, in the tasks, without a shuffle.
 
 Defined results: a null text is scored as an empty one; an empty text gets the
 score of a text without any known sign. Without a single confirmed toxic text
@@ -84,12 +87,13 @@ def fit_non_negative_pu(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear model under the non-negative positive-unlabelled risk.
 
-    ``rows`` and ``columns`` list the features present in each text. The
-    unlabelled set is all texts, so ``prior`` is the toxic share among them.
+    ``rows`` and ``columns`` list the features present in each text. Texts that
+    are not ``positive`` are unlabelled; ``prior`` is the toxic share among them.
+    The penalty on weights follows it, or rare toxic texts could not outweigh it.
     """
     n = len(positive)
-    p = positive.astype(float) / max(1, positive.sum())
-    u = np.full(n, 1 / n)
+    p = positive / max(1, positive.sum())
+    u = ~positive / max(1, (~positive).sum())
     w, b = np.zeros(n_columns + 1), np.log(prior / (1 - prior))
     w[-1] = b
     first, second = np.zeros_like(w), np.zeros_like(w)
@@ -101,31 +105,62 @@ def fit_non_negative_pu(
         slope_clean = (u - prior * p) * toxic
         # Below zero the clean risk is only overfitting: step back out of it instead of following it.
         slope = prior * p * (toxic - 1) + slope_clean if clean_risk >= 0 else -slope_clean
-        gradient = np.append(np.bincount(columns, slope[rows], n_columns) + l2 * w[:-1], slope.sum())
+        gradient = np.append(np.bincount(columns, slope[rows], n_columns) + l2 * prior * w[:-1], slope.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         w -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
+def toxic_share(rows: np.ndarray, columns: np.ndarray, n_columns: int, positive: np.ndarray) -> float:
+    """The estimated share of toxic texts among the unlabelled ones.
+
+    A plain classifier learns to tell confirmed from unlabelled texts. Where it
+    is surest, hardly a text is clean, so the rates at which unlabelled and
+    confirmed texts lie there differ by that share. Each half of the texts is
+    judged by the other half's model.
+    """
+    half = np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % 2 == 0
+    odds = np.zeros(len(positive))
+    for own in (half, ~half):
+        weight = np.where(positive, 1 / max(1, (positive & own).sum()), 1 / max(1, (~positive & own).sum())) * own / 2
+        w, b = np.zeros(n_columns), 0.0
+        first, second = np.zeros(n_columns + 1), np.zeros(n_columns + 1)
+        for step in range(1, 301):
+            z = np.bincount(rows, w[columns], len(positive)) + b
+            slope = weight * (1 / (1 + np.exp(-np.clip(z, -500, 500))) - positive)
+            gradient = np.append(np.bincount(columns, slope[rows], n_columns) + 1e-4 * w, slope.sum())
+            first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+            move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            w, b = w - move[:-1], b - move[-1]
+        z = np.bincount(rows, w[columns], len(positive)) + b
+        odds[~own] = z[~own]
+    level = np.median(odds[positive])
+    return float((odds[~positive] >= level).mean() / (odds[positive] >= level).mean()) if (~positive).any() else 1.0
+
+
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
-    """Fits the classifier on at most ``max_rows`` labelled documents, chosen by a hash of their id."""
-    sample = (
-        labels.where(F.col(id_column).isNotNull())
-        .groupBy(id_column).agg(F.max(F.coalesce(F.col("toxic"), F.lit(0))).alias("_toxic"))
-        .orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
-    )
-    # At most max_rows pairs of numbers, so sending them to every task is safe at any corpus size.
-    texts = docs.select(id_column, text_column).join(F.broadcast(sample), id_column)
-    words = with_computed(
+    """Fits the classifier on at most ``max_rows`` confirmed toxic and as many other documents, chosen by a hash of their id.
+
+    Labels other than toxic are not read: such documents count as unlabelled, like those without a label.
+    """
+    ids = docs.where(F.col(id_column).isNotNull()).select(id_column)
+    confirmed = labels.where("toxic = 1").select(id_column).distinct()
+
+    def sample(found: DataFrame, toxic: bool) -> DataFrame:
+        # At most max_rows ids, so sending them to every task is safe at any corpus size.
+        chosen = found.distinct().orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
+        texts = docs.select(id_column, text_column).join(F.broadcast(chosen), id_column)
+        # Repeated document ids may match more rows than were sampled; the driver takes no more than the bound.
+        return texts.limit(max_rows).withColumn("_toxic", F.lit(toxic))
+
+    texts = sample(ids.join(confirmed, id_column, "left_semi"), True).unionByName(sample(ids.join(confirmed, id_column, "left_anti"), False))
+    found = with_computed(
         texts, text_column, lambda batch: [[b" ".join(sorted(text_words(t))) for t in batch]], "words binary", keep=["_toxic"]
-    )
-    # Repeated document ids may match more rows than were sampled; the driver takes no more than the bound.
-    found = words.limit(max_rows).toArrow()
+    ).toArrow()
     positive = np.array(found.column("_toxic").to_pylist(), dtype=bool)
     if not positive.any():
         return ToxicityModel({}, -np.inf)
-    prior = min(float(positive.mean()), 0.95)
     of_word: dict[bytes, set[bytes]] = {}
     in_texts: Counter[bytes] = Counter()
     in_toxic: Counter[bytes] = Counter()
@@ -143,16 +178,24 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, id_
         in_texts.update(signs)
         if toxic:
             in_toxic.update(signs)
-    # Signs that toxic texts hold at least twice as often as texts in general.
-    share = {s: in_toxic[s] / in_texts[s] for s in in_toxic if in_texts[s] >= min(MIN_TEXTS, len(positive) // 10 + 1)}
-    chosen = sorted((s for s in share if share[s] > min(2 * prior, 0.99)), key=lambda s: (-share[s] * np.log1p(in_toxic[s]), s))
+    # Signs that toxic texts hold at least twice as often as others, by more than chance (three standard errors).
+    n_toxic, n_other = int(positive.sum()), max(1, int((~positive).sum()))
+    gain = {}
+    for s in in_toxic:
+        own, other = in_toxic[s] / n_toxic, (in_texts[s] - in_toxic[s]) / n_other
+        if in_texts[s] >= min(MIN_TEXTS, len(positive) // 10 + 1) and own > 2 * other + 3 * ((other + 1 / n_other) / n_toxic) ** 0.5:
+            gain[s] = own - 2 * other
+    chosen = sorted(gain, key=lambda s: (-gain[s], s))
     place = {s: k for k, s in enumerate(chosen[:MAX_SIGNS])}
     rows, columns = [], []
     for i in range(len(positive)):
         own = [place[s] for s in text_signs(i) if s in place]
         rows += [i] * len(own)
         columns += own
-    weights, bias = fit_non_negative_pu(np.array(rows, int), np.array(columns, int), len(place), positive, prior)
+    features = np.array(rows, int), np.array(columns, int), len(place), positive
+    # None among n texts still allows for a share of about 1 / n.
+    prior = min(max(toxic_share(*features), 1 / (n_other + 1)), 0.95)
+    weights, bias = fit_non_negative_pu(*features, prior)
     return ToxicityModel({s: float(weights[k]) for s, k in place.items()}, bias)
 
 
@@ -170,7 +213,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def held_out(id_column: str = "doc_id"):
-    """True for the fifth of documents whose labels training never sees."""
+    """True for the fifth of documents that training never sees."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % HELD_OUT_MODULUS == 0, F.lit(False))
 
 
@@ -180,7 +223,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.5 on).
     """
     docs = read_table(spark, data_dir, "documents")
-    model = train(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    model = train(docs.where(~held_out()), read_table(spark, data_dir, "labels").where(~held_out()))
     scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -188,6 +231,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier does not judge toxic, with their columns unchanged."""
     columns = docs.columns
-    model = train(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    model = train(docs.where(~held_out()), read_table(spark, data_dir, "labels").where(~held_out()))
     scored = score_toxicity(docs.withColumn("_own", F.struct(*columns)), model, keep=["_own"])
     return scored.where(F.col("score") < 0.5).select("_own.*")
