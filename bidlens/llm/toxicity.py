@@ -22,19 +22,24 @@ every score is 0. Repeated rows are scored alike, each on its own.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm.batches import with_computed
+from bidlens.llm.batches import arrow_schema, slices, text_bytes, with_computed
 from bidlens.sources.tables import read_table
+from bidlens.workspace import materialize, run_dir
 
 TRAINING_ROWS = 12_000
 PREFIX_BYTES = (4, 5, 6)
 MIN_TEXTS = 5
-MAX_SIGNS = 20_000
+TRAINING_SIGNS = 20_000
 HELD_OUT_MODULUS = 5
 
 # Lower-cases ASCII letters and turns ASCII punctuation and white space into spaces.
@@ -139,11 +144,8 @@ def toxic_share(rows: np.ndarray, columns: np.ndarray, n_columns: int, positive:
     return float((odds[~positive] >= level).mean() / (odds[positive] >= level).mean()) if (~positive).any() else 1.0
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
-    """Fits the classifier on at most ``max_rows`` confirmed toxic and as many other documents, chosen by a hash of their id.
-
-    Labels other than toxic are not read: such documents count as unlabelled, like those without a label.
-    """
+def _sampled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, id_column: str, text_column: str) -> DataFrame:
+    """(key, toxic, text) of the training texts, stored. Of rows that share an id, the smallest text counts."""
     ids = docs.where(F.col(id_column).isNotNull()).select(id_column)
     confirmed = labels.where("toxic = 1").select(id_column).distinct()
 
@@ -151,50 +153,78 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, id_
         # At most max_rows ids, so sending them to every task is safe at any corpus size.
         chosen = found.distinct().orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
         texts = docs.select(id_column, text_column).join(F.broadcast(chosen), id_column)
-        # Repeated document ids may match more rows than were sampled; the driver takes no more than the bound.
-        return texts.limit(max_rows).withColumn("_toxic", F.lit(toxic))
+        return texts.groupBy(F.col(id_column).cast("string").alias("key")).agg(F.lit(toxic).alias("toxic"), F.min(text_column).alias("text"))
 
     texts = sample(ids.join(confirmed, id_column, "left_semi"), True).unionByName(sample(ids.join(confirmed, id_column, "left_anti"), False))
-    found = with_computed(
-        texts, text_column, lambda batch: [[b" ".join(sorted(text_words(t))) for t in batch]], "words binary", keep=["_toxic"]
-    ).toArrow()
-    positive = np.array(found.column("_toxic").to_pylist(), dtype=bool)
-    if not positive.any():
-        return ToxicityModel({}, -np.inf)
+    return materialize(texts, f"{run_dir(docs.sparkSession, 'toxicity')}/texts")
+
+
+def _text_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bool], list[str], list[set[bytes]]]]:
+    """Whether each text is toxic, its key, and its signs, some texts at a time."""
     of_word: dict[bytes, set[bytes]] = {}
-    in_texts: Counter[bytes] = Counter()
-    in_toxic: Counter[bytes] = Counter()
-
-    def text_signs(i: int) -> set[bytes]:
-        out: set[bytes] = set()
-        for word in found.column("words")[i].as_py().split():
-            if word not in of_word:
-                of_word[word] = word_signs(word)
-            out |= of_word[word]
-        return out
-
-    for i, toxic in enumerate(positive):
-        signs = text_signs(i)
-        in_texts.update(signs)
-        if toxic:
-            in_toxic.update(signs)
-    # Signs that toxic texts hold at least twice as often as others, by more than chance (three standard errors).
-    n_toxic, n_other = int(positive.sum()), max(1, int((~positive).sum()))
-    gain = {}
-    for s in in_toxic:
-        own, other = in_toxic[s] / n_toxic, (in_texts[s] - in_toxic[s]) / n_other
-        if in_texts[s] >= min(MIN_TEXTS, len(positive) // 10 + 1) and own > 2 * other + 3 * ((other + 1 / n_other) / n_toxic) ** 0.5:
-            gain[s] = own - 2 * other
-    chosen = sorted(gain, key=lambda s: (-gain[s], s))
-    place = {s: k for k, s in enumerate(chosen[:MAX_SIGNS])}
-    rows, columns = [], []
-    for i in range(len(positive)):
-        own = [place[s] for s in text_signs(i) if s in place]
-        rows += [i] * len(own)
-        columns += own
-    features = np.array(rows, int), np.array(columns, int), len(place), positive
+    for batch in batches:
+        for part in slices(batch, "text"):
+            if len(of_word) > 200_000:
+                of_word.clear()
+            signs = []
+            for text in text_bytes(part, "text"):
+                words = text_words(text)
+                of_word.update((w, word_signs(w)) for w in words if w not in of_word)
+                signs.append(set().union(*map(of_word.__getitem__, words)))
+            yield part.column("toxic").to_pylist(), part.column("key").to_pylist(), signs
+
+
+def _telling_signs(texts: DataFrame, n_toxic: int, n_other: int, most: int) -> list[bytes]:
+    """Signs that toxic texts hold at least twice as often as others, by more than chance (three standard errors)."""
+    fields = "sign binary, texts long, toxic long"
+    schema = arrow_schema(fields)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, _, signs in _text_signs(batches):
+            in_texts = Counter(chain.from_iterable(signs))
+            in_toxic = Counter(chain.from_iterable(compress(signs, toxic)))
+            columns = list(in_texts), list(in_texts.values()), [in_toxic[s] for s in in_texts]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+    counts = texts.mapInArrow(count, fields).groupBy("sign").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    own, other = F.col("toxic") / n_toxic, (F.col("texts") - F.col("toxic")) / n_other
+    least = min(MIN_TEXTS, (n_toxic + n_other) // 10 + 1)
+    telling = (F.col("texts") >= least) & (own > 2 * other + 3 * F.sqrt((other + 1 / n_other) / n_toxic))
+    found = counts.where(telling).orderBy((2 * other - own), "sign").limit(most)
+    return [bytes(row.sign) for row in found.select("sign").collect()]
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_signs: int = TRAINING_SIGNS,
+    id_column: str = "doc_id", text_column: str = "text",
+) -> ToxicityModel:
+    """Fits the classifier on at most ``max_rows`` confirmed toxic and as many other documents, chosen by a hash of their id.
+
+    Labels other than toxic are not read: such documents count as unlabelled,
+    like those without a label. The model has at most ``max_signs`` features,
+    those that tell toxic texts best. The tasks look for them and turn the
+    texts into their numbers; the driver gets nothing else.
+    """
+    texts = _sampled_texts(docs, labels, max_rows, id_column, text_column)
+    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if not sizes.get(True):
+        return ToxicityModel({}, -np.inf)
+    signs = _telling_signs(texts, sizes[True], max(1, sizes.get(False, 0)), max_signs)
+    place = {s: k for k, s in enumerate(signs)}
+    fields = "toxic boolean, key string, signs array<int>"
+    schema = arrow_schema(fields)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, keys, found in _text_signs(batches):
+            own = [sorted(place[s] for s in f if s in place) for f in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((toxic, keys, own), schema.types, strict=True)], schema=schema)
+
+    found = texts.mapInArrow(number, fields).toArrow().sort_by("key").combine_chunks()
+    positive = found["toxic"].to_numpy()
+    rows = np.repeat(np.arange(len(positive)), pc.list_value_length(found["signs"]).to_numpy())
+    features = rows, pc.list_flatten(found["signs"]).to_numpy(), len(place), positive
     # None among n texts still allows for a share of about 1 / n.
-    prior = min(max(toxic_share(*features), 1 / (n_other + 1)), 0.95)
+    prior = min(max(toxic_share(*features), 1 / (sizes.get(False, 0) + 1)), 0.95)
     weights, bias = fit_non_negative_pu(*features, prior)
     return ToxicityModel({s: float(weights[k]) for s, k in place.items()}, bias)
 
