@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import not_blank
@@ -59,6 +59,34 @@ def publish_app_dictionary(store: DataFrame, dictionary: DataFrame) -> DataFrame
     return kept.unionByName(updates)
 
 
+def first_name_history(store: DataFrame) -> DataFrame:
+    """The store's names as the first period of every app id. No line has started or ended them yet."""
+    line = F.lit(None).cast("long")
+    return store.select("appid", F.lit(1).alias("version"), "appname", line.alias("from_line"), line.alias("to_line"))
+
+
+def extend_name_history(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """The history (appid, version, appname, from_line, to_line) after further dictionary lines.
+
+    A line with another name than the current one ends that name's period and
+    starts a new one. Line numbers go on from run to run. Lines up to the last
+    one that changed a name are taken as applied; those after it changed nothing.
+    """
+    applied = history.agg(F.max(F.greatest("from_line", "to_line"))).first()[0]
+    new_lines = entries if applied is None else entries.where(F.col("position") > applied)
+    lines = new_lines.select("appid", "appname", F.col("position").cast("long").alias("line"))
+    current = history.where(F.col("to_line").isNull()).withColumn("line", F.lit(None).cast("long"))
+    in_order = Window.partitionBy("appid").orderBy(F.col("line").asc_nulls_first())
+    named = current.drop("to_line").unionByName(lines, allowMissingColumns=True).withColumn("_before", F.lag(F.struct("appname")).over(in_order))
+    started = named.where(F.col("_before").isNull() | ~F.col("_before.appname").eqNullSafe(F.col("appname")))
+    periods = started.select(
+        "appid",
+        (F.coalesce(F.first("version").over(in_order), F.lit(1)) + F.row_number().over(in_order) - 1).alias("version"),
+        "appname", F.coalesce("line", "from_line").alias("from_line"), F.lead("line").over(in_order).alias("to_line"),
+    )
+    return history.where(F.col("to_line").isNotNull()).unionByName(periods)
+
+
 def app_store_changes(store: DataFrame, dictionary: DataFrame) -> DataFrame:
     """What publishing would change: 'added' ids and 'renamed' ids (NULL differs from any name)."""
     # A marker column tells a missing id apart from a stored NULL name.

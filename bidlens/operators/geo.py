@@ -8,6 +8,8 @@ events look their area up by cell with an equi-join.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +106,13 @@ def refresh_area_cache(cache: DataFrame, resolved: DataFrame) -> DataFrame:
     return known.unionByName(new).unionByName(empty_entries)
 
 
+def refresh_dated_cache(cache: DataFrame, resolved: DataFrame, day: date) -> DataFrame:
+    """:func:`refresh_area_cache` with the answers of one day; ``resolved_on`` keeps the day that supplied each area."""
+    known = cache.where(F.col("business") != "").select("geohash", "resolved_on", F.lit(True).alias("_known"))
+    supplied = F.when(F.col("_known"), F.col("resolved_on")).when(F.col("business") != "", F.lit(day))
+    return refresh_area_cache(cache, resolved).join(known, "geohash", "left").select("geohash", "business", supplied.alias("resolved_on"))
+
+
 def lookup_business_area(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Adds ``business``: the cached text of the exactly equal cell, '' when absent.
 

@@ -37,6 +37,17 @@ def publish_app_dictionary(spark: SparkSession, data_dir: str, store_root: str |
     return write_new_version(published, root)
 
 
+def app_name_history(spark: SparkSession, data_dir: str, history_root: str | None = None) -> DataFrame:
+    """Every name an app id has had, with the dictionary lines that started and ended it.
+
+    With ``history_root``, the newest history there goes on with the lines
+    that are new; the stored table starts the first one.
+    """
+    root = history_root or f"{run_dir(spark, 'app_name_history')}/history"
+    history = read_newest_version(spark, root, apps.first_name_history(inputs.app_store(spark, data_dir)))
+    return write_new_version(apps.extend_name_history(history, inputs.dictionary_lines(spark, data_dir)), root)
+
+
 def app_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What publishing the dictionary would change in the store."""
     return apps.app_store_changes(inputs.app_store(spark, data_dir), inputs.dictionary(spark, data_dir))

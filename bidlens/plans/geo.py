@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlens.operators import geo, identity
 from bidlens.plans import inputs
 from bidlens.sinks.files import read_newest_version, write_new_version
-from bidlens.workspace import run_dir
+from bidlens.workspace import materialize, run_dir
 
 
 def assign_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,26 @@ def refresh_area_cache(spark: SparkSession, data_dir: str, cache_root: str | Non
     return refresh_and_store_cache(spark, data_dir, cache_root or f"{run_dir(spark, 'refresh_area_cache')}/area_cache")
 
 
+def area_cache_daily_refresh(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+    """The area cache after one refresh per UTC day of answers, with the day that supplied each area.
+
+    Each day reads the version that the day before left and writes the next
+    one. With ``cache_root``, the first day starts from the newest version there.
+    """
+    out = run_dir(spark, "area_cache_daily_refresh")
+    root = cache_root or f"{out}/area_cache"
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    resolved = geo.extract_business_areas(inputs.geocoder_responses(spark, data_dir)).withColumn("fetched_on", day)
+    resolved = materialize(resolved.where(F.col("fetched_on").isNotNull()), f"{out}/answers")
+    cache = read_newest_version(spark, root, inputs.area_cache(spark, data_dir))
+    if "resolved_on" not in cache.columns:
+        cache = cache.withColumn("resolved_on", F.lit(None).cast("date"))
+    for (fetched_on,) in resolved.select("fetched_on").distinct().orderBy("fetched_on").collect():
+        answers = resolved.where(F.col("fetched_on") == F.lit(fetched_on))
+        cache = write_new_version(geo.refresh_dated_cache(cache, answers, fetched_on), root)
+    return cache.select("geohash", "business", "resolved_on")
+
+
 def lookup_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached business area of every event's cell ('' when unknown)."""
     cells = geo.assign_geo_cells(inputs.log(spark, data_dir).select("sessionid", "lat", "long"))
