@@ -13,6 +13,9 @@
    between two members that aren't like the centre. Small ones are compared
    pair by pair across components; members of large ones go through a further
    level of longer bands, which keep like texts together and part others.
+5. What is still open then are families of texts whose similarities lie on
+   both sides of the threshold. Their sets are compared exactly, block by
+   block over many tasks, and only links between components leave a task.
 
 Defined results: texts without words have an empty set, link with nothing and
 stay. Texts shorter than a shingle form a single one. Rows that share an id
@@ -25,11 +28,12 @@ import hashlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm.batches import with_computed
+from bidlens.llm.batches import arrow_schema, with_computed
 from bidlens.operators.graph import component_roots
 from bidlens.sources.tables import read_table
 from bidlens.workspace import materialize, run_dir
@@ -40,6 +44,8 @@ SIMILARITY_PERCENT = 80
 # 14,000 and 5,000 cases.
 LEVELS = ((5, 24), (12, 120))
 PAIRED_BUCKET = 16
+# Shingles in one block of a family.
+BLOCK_SHINGLES = 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -220,6 +226,62 @@ def _joined(roots: DataFrame, links: DataFrame, path: str) -> DataFrame:
     return materialize(followed.unionByName(merged), path)
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    sets = [*left, *right]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    found, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What all sets hold adds the same to every pair, and what one holds adds nothing.
+    out = np.full((len(left), len(right)), (holders == len(sets)).sum(), np.int64)
+    some = (holders > 1) & (holders < len(sets))
+    place = np.where(some, np.cumsum(some) - 1, -1)[column]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    for start in range(0, int(some.sum()), 4096):
+        a, b = np.searchsorted(place, [start, start + 4096])
+        present = np.zeros((len(sets), 4096), np.float32)
+        present[owner[a:b], place[a:b] - start] = 1
+        out += (present[: len(left)] @ present[len(left) :].T).astype(np.int64)
+    return out
+
+
+def _family_links(open_members: DataFrame, texts: DataFrame, size: int, percent: int, path: str) -> DataFrame:
+    """Links (hi, lo) between components, found by comparing all members of open buckets that hang together."""
+    first = open_members.groupBy("bucket").agg(F.min("node").alias("lo"))
+    edges = open_members.join(first, "bucket").where("node != lo").select(F.col("node").alias("hi"), "lo").distinct()
+    families = component_roots(edges).select(F.col("hi").alias("doc_id"), F.col("lo").alias("family"))
+    nodes = open_members.select(F.col("node").alias("doc_id"), "root").distinct().join(families, "doc_id", "left")
+    sets = materialize(with_computed(
+        texts.join(nodes.withColumn("family", F.coalesce("family", "doc_id")), "doc_id"), "text",
+        lambda batch: [[text_shingles(t, size).view(np.int64) for t in batch]], "shingles array<long>", keep=["doc_id", "root", "family"],
+    ), path)
+    blocks = sets.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    placed = sets.join(blocks, "family").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, roots, own, other = (table[c].to_numpy() for c in ("doc_id", "root", "own", "other"))
+        shingles = [np.array(s.values, np.int64) for s in table["shingles"]]
+        lower = min(own.min(), other.min())
+        left = np.flatnonzero(own == lower)
+        right = np.flatnonzero(own != lower) if (own != other).any() else left
+        if not len(left) or not len(right):
+            return pa.table({"hi": [], "lo": []}, schema=schema)
+        lengths = np.array([len(s) for s in shingles])
+        both = common_counts([shingles[i] for i in left], [shingles[i] for i in right])
+        union = lengths[left][:, None] + lengths[right] - both
+        a, b = np.nonzero((both > 0) & (100 * both >= percent * union) & (roots[left][:, None] != roots[right]))
+        a, b = left[a], right[b]
+        # One link for each two components is enough.
+        ends = np.sort(np.stack([roots[a], roots[b]], 1), 1)
+        a, b = (x[np.unique(ends, axis=0, return_index=True)[1]] for x in (a, b))
+        return pa.table({"hi": np.maximum(ids[a], ids[b]), "lo": np.minimum(ids[a], ids[b])}, schema=schema)
+
+    schema = arrow_schema("hi long, lo long")
+    pair = [F.col("family"), F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")]
+    return placed.groupBy(*pair).applyInArrow(compare, "hi long, lo long")
+
+
 def near_duplicate_components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
     id_column: str = "doc_id", text_column: str = "text",
@@ -256,9 +318,14 @@ def near_duplicate_components(
         pairs = others.unionByName(_cross_pairs(_open_members(members, roots))).distinct().join(tried, ["hi", "lo"], "left_anti")
         rest = materialize(pairs, f"{at}/candidates")
         roots = _joined(roots, materialize(_confirmed(texts, rest, shingle_words, percent), f"{at}/links"), f"{at}/roots")
+        still_open = _open_members(members.where(F.col("size") > PAIRED_BUCKET), roots)
         if level + 1 == len(LEVELS):
+            still_open = materialize(still_open, f"{at}/open")
+            if not still_open.isEmpty():
+                links = _family_links(still_open, texts, shingle_words, percent, f"{at}/families")
+                roots = _joined(roots, materialize(links, f"{at}/family_links"), f"{at}/family_roots")
             break
-        large = _open_members(members.where(F.col("size") > PAIRED_BUCKET), roots).select(F.col("node").alias("doc_id")).distinct()
+        large = still_open.select(F.col("node").alias("doc_id")).distinct()
         rows, bands = LEVELS[level + 1]
         hashed = with_computed(
             texts.join(large, "doc_id"), "text",
