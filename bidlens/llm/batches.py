@@ -64,16 +64,20 @@ def with_computed(
     added = StructType.fromDDL(fields)
     new = {f.name.lower() for f in added}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
-    source = df.select(*[df[c] for c in kept], df[column].alias("_text"))
+    # A kept text is sent to the Python worker once.
+    text = column if column in kept else "_text"
+    source = df.select(*[df[c] for c in kept], *([] if column in kept else [df[column].alias("_text")]))
     schema = StructType([f for f in source.schema if f.name != "_text"] + list(added))
 
     types = arrow_schema(fields).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                values = compute(text_bytes(part, "_text"))
+            for part in slices(batch, text):
+                values = compute(text_bytes(part, text))
                 arrays = [part.column(c) for c in kept] + [pa.array(v, t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+        # Workers outlive their tasks; what one no longer needs goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)

@@ -72,7 +72,7 @@ class ToxicityModel:
         def signs(word: bytes) -> tuple[bytes, ...]:
             found = known.get(word)
             if found is None:
-                if len(known) > 500_000:
+                if len(known) > 200_000:
                     known.clear()
                 found = known[word] = tuple(s for s in word_signs(word) if s in self.weights)
             return found
@@ -229,7 +229,9 @@ def train(
     return ToxicityModel({s: float(weights[k]) for s, k in place.items()}, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: list[str] | None = None, score_column: str = "score"
+) -> DataFrame:
     """The documents with a column ``score``: the model's probability that the whole text is toxic."""
 
     scorer: list = []
@@ -239,7 +241,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             scorer.append(model.scorer())
         return [scorer[0](texts).tolist()]
 
-    return with_computed(docs, text_column, compute, "score double", keep)
+    return with_computed(docs, text_column, compute, f"`{score_column}` double", keep)
 
 
 def held_out(id_column: str = "doc_id"):
@@ -260,7 +262,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier does not judge toxic, with their columns unchanged."""
-    columns = docs.columns
     model = train(docs.where(~held_out()), read_table(spark, data_dir, "labels").where(~held_out()))
-    scored = score_toxicity(docs.withColumn("_own", F.struct(*columns)), model, keep=["_own"])
-    return scored.where(F.col("score") < 0.5).select("_own.*")
+    # Longer than any column's name, so that it replaces none.
+    name = "score" + "_" * max(map(len, docs.columns))
+    return score_toxicity(docs, model, score_column=name).where(F.col(name) < 0.5).select(*docs.columns)
