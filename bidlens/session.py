@@ -24,6 +24,11 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Rows that a Python worker gets at once. Whole texts take some kilobytes each, on both sides of the exchange.
+ARROW_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+RECOMMENDED_CONF[ARROW_ROWS_KEY] = "2000"
+
+
 def builder(app_name: str = "bidlens", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the recommended settings (the cluster's own settings take precedence)."""
     b = SparkSession.builder.appName(app_name)
