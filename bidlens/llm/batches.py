@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bidlens.session import ARROW_ROWS_KEY, apply_recommended
+
 # Text handled at once by one Python worker; a longer single text is handled alone.
 SLICE_BYTES = 8 << 20
 
@@ -61,6 +63,7 @@ def with_computed(
     ``fields`` is a DDL string. Kept columns (all, unless ``keep`` names
     some) that share a name with a new field are replaced by it.
     """
+    apply_recommended(df.sparkSession, [ARROW_ROWS_KEY])
     added = StructType.fromDDL(fields)
     new = {f.name.lower() for f in added}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]

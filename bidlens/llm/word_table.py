@@ -39,7 +39,7 @@ from bidlens.sources.tables import read_table
 
 BLOCK_BYTES = 32 << 20
 WORD_PARTS = 256
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 # Words or ids handled at once where a text may hold any number of them.
 RUN = 1 << 19
 
