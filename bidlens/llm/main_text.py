@@ -37,7 +37,8 @@ _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label ma
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Their content isn't shown as text of the page.
 _HIDDEN_CONTENT = set("script style title noscript template textarea iframe svg select".split())
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'){0,20000}+)>")
+# A quote sign opens a value only after an equals sign.
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _OUTSIDE = re.compile(r"nav|menu|header|masthead|footer|aside|sidebar|\bads?\b|advert|banner|promo|notice|cookie|alert|form|comment|breadcrumb|related|newsletter", re.I)
 
