@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.eventtime import event_hour_text
 from bidlens.functions.tags import UNKNOWN_KEYWORDS_TAG
 from bidlens.functions.text import not_blank
-from bidlens.operators import identity, learning, patterns, tags
+from bidlens.operators import bidding, identity, learning, patterns, tags
 from bidlens.operators.apps import filter_has_app
 from bidlens.plans import inputs
 from bidlens.plans.profiles import identified_profile_counts
@@ -79,3 +79,9 @@ def traffic_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.level_shifts(
         materialize(counts.where(F.col("event_hour").isNotNull()), f"{run_dir(spark, 'traffic_level_shifts')}/hours"), "appid"
     )
+
+
+def win_rate_by_bid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How likely each platform's bids win at each price, never falling as the price rises. Stores the rates for bidding."""
+    rates = bidding.win_rates(bidding.bid_counts(inputs.log(spark, data_dir)))
+    return materialize(rates, output or f"{run_dir(spark, 'win_rate_by_bid')}/rates")
