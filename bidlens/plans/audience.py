@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.eventtime import event_date, event_time_text, seconds_since_epoch
 from bidlens.functions.text import explode_values, not_blank
 from bidlens.layout import IDENTITY_COLUMNS
-from bidlens.operators import funnel, graph, identity
+from bidlens.operators import fraud, funnel, graph, identity
 from bidlens.operators.apps import filter_has_app
 from bidlens.plans import inputs
 
@@ -71,6 +71,12 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return credited.unionByName(unplaced)
 
 
+def suspicious_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified users with far more clicks among their exposures than chance explains. Repeated log rows count once."""
+    seen = identity.filter_identified(inputs.log(spark, data_dir).where("iseffective = 1 and requestmode in (2, 3)")).distinct()
+    return fraud.suspicious_clickers(identity.with_user(seen).select("user_id", (F.col("requestmode") == 3).alias("clicked")))
+
+
 def app_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the users an app gained on a day, how many came back each number of days later."""
     log = filter_has_app(identity.filter_identified(inputs.log(spark, data_dir)))
