@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidlens.functions.eventtime import event_time_text, seconds_since_epoch
-from bidlens.operators import quality
+from bidlens.operators import log_store, quality
 from bidlens.plans import inputs
 from bidlens.sinks.files import write_log
 from bidlens.workspace import run_dir
@@ -56,6 +56,17 @@ def read_quarantine_run(spark: SparkSession, lines_dir: str, schema, status: str
     return table.drop("status") if status == "bad" else table.drop("status", "reason", "field_count")
 
 
+def log_store_by_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Loads new raw log files into a typed log stored by event day, and reports what each day holds.
+
+    With ``store``, files that an earlier run has loaded are left out, and so
+    are lines that it has stored.
+    """
+    store = store or f"{run_dir(spark, 'log_store_by_day')}/log"
+    log_store.load_log_files(inputs.raw_lines(spark, data_dir), store)
+    return log_store.loads_by_day(log_store.loaded_files(spark, store))
+
+
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, empty, padded and distinct values of every log column."""
     return quality.column_quality_report(inputs.log(spark, data_dir))
