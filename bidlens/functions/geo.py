@@ -19,6 +19,8 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 # A decimal number with optional sign, fraction and exponent, surrounding white space allowed.
 _DECIMAL_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
+EARTH_RADIUS_M = 6_371_000.0
+
 _BITS = 20
 _CELLS = 1 << _BITS
 
@@ -84,6 +86,29 @@ def with_geohash(df: DataFrame, lat: str, long: str, out: str = "geohash") -> Da
     return staged.withColumn(out, cell).drop(gx, gy, code)
 
 
+def cell_centre(geohash: Column | str) -> tuple[Column, Column]:
+    """Latitude and longitude of the middle of an 8-character cell, in degrees."""
+    cell = col_of(geohash)
+    places = [F.position(F.substring(cell, k, 1), F.lit(GEOHASH_ALPHABET)) - 1 for k in range(1, 9)]
+
+    def index(first: int) -> Column:
+        """The grid index from every second bit of the code, counted from its top."""
+        bits = [F.shiftright(places[b // 5], 4 - b % 5).bitwiseAND(F.lit(1)) for b in range(first, 2 * _BITS, 2)]
+        total = bits[0]
+        for bit in bits[1:]:
+            total = total * 2 + bit
+        return total
+
+    return (index(1) + 0.5) / _CELLS * 180.0 - 90.0, (index(0) + 0.5) / _CELLS * 360.0 - 180.0
+
+
+def distance_m(lat1: Column, long1: Column, lat2: Column, long2: Column) -> Column:
+    """Great-circle distance in metres between two points in degrees (haversine formula)."""
+    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
+    h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(long1, long2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
 def in_service_area(lat: Column, long: Column, box: tuple[float, float, float, float]) -> Column:
     """Strictly inside the (lat_min, lat_max, long_min, long_max) box; NULL coordinates are outside."""
     lat_min, lat_max, long_min, long_max = box

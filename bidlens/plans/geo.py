@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.operators import geo, identity
+from bidlens.operators import geo, identity, nearest
 from bidlens.plans import inputs
 from bidlens.sinks.files import read_newest_version, write_new_version
 from bidlens.workspace import materialize, run_dir
@@ -63,6 +63,12 @@ def area_cache_daily_refresh(spark: SparkSession, data_dir: str, cache_root: str
     return cache.select("geohash", "business", "resolved_on")
 
 
+def nearest_business_area(spark: SparkSession, data_dir: str, cache_root: str | None = None) -> DataFrame:
+    """For every visited cell that still has no area after a cache refresh: the nearest known area."""
+    cache = refresh_area_cache(spark, data_dir, cache_root)
+    return nearest.nearest_area(geo.uncached_cells(inputs.log(spark, data_dir), cache), geo.known_areas(cache))
+
+
 def lookup_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached business area of every event's cell ('' when unknown)."""
     cells = geo.assign_geo_cells(inputs.log(spark, data_dir).select("sessionid", "lat", "long"))
