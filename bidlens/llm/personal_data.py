@@ -6,7 +6,8 @@ phone numbers without a country code, e-mail addresses spelled out. For these,
 a semi-Markov conditional random field (Sarawagi and Cohen, NIPS 2004) scores
 whole candidate spans, of at most ``MAX_TOKENS`` tokens, by their shape, size
 and neighbours, and dynamic programming picks the best set of spans and kinds
-for each stretch of text that holds a digit or a spelled-out sign.
+for each stretch of text that holds a digit, a spelled-out sign or the name of
+a credential before its value.
 
 The field is fitted on made-up values placed into a bounded sample of the
 texts; so are look-alikes such as dates, prices and version numbers.
@@ -83,18 +84,30 @@ def rule_spans(text: str) -> list[Span]:
 _TOKEN = re.compile(r"[^\W_]+(?:[_/][^\W_]+)*|[^\w\s]|_")
 # What a stretch worth reading must hold.
 _SIGN = re.compile(r"[0-9]|[(\[]at[)\]]|\bdot\b")
+# Names that a credential's value follows, after ":" or "=" and perhaps a quote.
+_NAMES = ("password", "passwd", "pwd", "passphrase", "token", "secret", "key")
+_NAMED = re.compile(rf"(?i:{'|'.join(_NAMES)})[\"']?\s?[:=]")
+# Access key ids of a cloud provider, which may lack digits.
+_KEY_ID = re.compile(r"AKIA[A-Z2-7]{16}")
+_OPENS = re.compile(f"{_SIGN.pattern}|{_NAMED.pattern}|{_KEY_ID.pattern}")
 _REACH = 60
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text around digits and spelled-out signs, cut at white space."""
+    """The parts of a text that may hold a value for the random field, cut at white space."""
     out: list[tuple[int, int]] = []
-    at = 0
-    while sign := _SIGN.search(text, at):
-        start, end = max(sign.start() - _REACH, out[-1][1] if out else 0), sign.end()
-        while start and start < sign.start() and not text[start - 1].isspace():
+    at, lowered = 0, text.lower()
+    # Few texts name a credential; the others need only the quicker pattern.
+    opens = _OPENS if "akia" in lowered or any(name in lowered for name in _NAMES) else _SIGN
+    while sign := opens.search(text, at):
+        before = out[-1][1] if out else 0
+        start, end = max(sign.start() - _REACH, before), sign.end()
+        while start > before and start < sign.start() and not text[start - 1].isspace():
             start += 1
-        while near := _SIGN.search(text, end, end + _REACH):
+        # Within a long token there is no white space to cut at, so all of it belongs here.
+        while start > before and not text[start - 1].isspace():
+            start -= 1
+        while near := opens.search(text, end, end + _REACH):
             end = near.end()
         stop = min(len(text), end + _REACH)
         while stop < len(text) and stop > end and not text[stop].isspace():
@@ -115,8 +128,19 @@ def _shape(token: str) -> str:
     return token.lower() if len(token) < 4 else "a9" if any(c.isdigit() for c in token) else "a"
 
 
-def span_features(tokens: list[str], shapes: list[str], start: int, end: int) -> list[str]:
-    """What is known of a candidate span as a whole."""
+def named_values(tokens: list[str]) -> dict[int, str]:
+    """Where the values of named credentials start, with the names."""
+    out = {}
+    for k, token in enumerate(tokens[:-1]):
+        if k and token in (":", "="):
+            named = tokens[k - 2 if k > 1 and tokens[k - 1] in "\"'" else k - 1].lower()
+            if name := next((n for n in _NAMES if named.endswith(n)), None):
+                out[k + 2 if tokens[k + 1] in "\"'" else k + 1] = name
+    return out
+
+
+def span_features(tokens: list[str], shapes: list[str], start: int, end: int, name: str = "") -> list[str]:
+    """What is known of a candidate span as a whole. ``name`` is that of the credential whose value starts here."""
     before = tokens[start - 1].lower() if start else "^"
     earlier = tokens[start - 2].lower() if start > 1 else "^"
     after = shapes[end] if end < len(tokens) else "$"
@@ -124,7 +148,7 @@ def span_features(tokens: list[str], shapes: list[str], start: int, end: int) ->
     digits = sum(c.isdigit() for t in tokens[start:end] for c in t)
     marks = " ".join(s for s in shapes[start:end] if s != "a")
     return [
-        "bias", f"shape={shape}", f"marks={marks}", f"digits={min(digits, 16)}", f"tokens={end - start}", f"before={before}",
+        "bias", f"name={name}", f"name+shape={name} {shape}", f"shape={shape}", f"marks={marks}", f"digits={min(digits, 16)}", f"tokens={end - start}", f"before={before}",
         f"before2={earlier} {before}", f"after={after}", f"first={shapes[start]}", f"last={shapes[end - 1]}", f"shape+before={before} {shape}",
     ]
 
@@ -136,12 +160,12 @@ class SpanField:
         self.weights = weights
 
     def segments(self, tokens: list[str]) -> dict[tuple[int, int], list[str]]:
-        """Features of every candidate span; one needs a digit or a spelled-out sign."""
-        shapes = [_shape(t) for t in tokens]
-        signs = [bool(_SIGN.search(t)) or t == "dot" for t in tokens]
+        """Features of every candidate span: one that holds a digit or a spelled-out sign, or follows a credential's name."""
+        shapes, names = [_shape(t) for t in tokens], named_values(tokens)
+        signs = [bool(_SIGN.search(t) or _KEY_ID.fullmatch(t)) or t == "dot" for t in tokens]
         return {
-            (i, j): span_features(tokens, shapes, i, j)
-            for i in range(len(tokens)) for j in range(i + 1, min(len(tokens), i + MAX_TOKENS) + 1) if any(signs[i:j])
+            (i, j): span_features(tokens, shapes, i, j, names.get(i, ""))
+            for i in range(len(tokens)) for j in range(i + 1, min(len(tokens), i + MAX_TOKENS) + 1) if i in names or any(signs[i:j])
         }
 
     def score(self, kind: str, features: list[str]) -> float:
@@ -200,7 +224,11 @@ def _made_up(rng: random.Random) -> tuple[str, str | None, str]:
     word = lambda: "".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(3, 8)))
     secret = "".join(rng.choices("0123456789abcdef" if rng.random() < 0.6 else "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=rng.randint(16, 40)))
     key = rng.choice(["password", "passwd", "token", "secret", "api_key", "key"])
+    phrase = "".join(word() for _ in range(rng.randint(2, 5)))
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=rng.randint(16, 40)))
     return rng.choice([
+        (f"{key}: ", "credential", rng.choice([phrase + "xyz", letters])), (f'{key} = "', "credential", letters), ("password: ", "credential", phrase),
+        ("password=", "credential", word() + "-" + word()), ("the key: ", None, word()), ("a token: ", None, word()), ("no secret: ", None, word()),
         (f'{key} = "', "credential", secret), (f"{key}=", "credential", secret), (f"{key}: ", "credential", secret),
         ("", "credential", "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))),
         ("", "local_phone", f"({digits(3)}) {digits(3)}-{digits(4)}"), ("call ", "local_phone", f"{digits(3)}-{digits(3)}-{digits(4)}"),
@@ -282,14 +310,15 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document.
 
     One row per document: doc_id, counts of the kinds found by rule,
-    base_sha256 (of those spans as kind:start:end), spans (all of them).
+    base_sha256 (of those spans as kind:start:end), spans (all of them),
+    n_spans (how many those are).
     """
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, fit(docs), keep=["doc_id"])
     order: Callable = lambda s: F.struct(s["start"].alias("at"), F.array_position(F.array(*map(F.lit, RULE_KINDS + FIELD_KINDS)), s["kind"]).alias("k"), s.alias("span"))
     merged = F.transform(F.array_sort(F.transform(F.concat("by_rule", "by_field"), order)), lambda s: s["span"])
     counts = [_count_of(kind).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed(F.col("by_rule")), 256).alias("base_sha256"), _listed(merged).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("by_rule")), 256).alias("base_sha256"), _listed(merged).alias("spans"), (F.size("by_rule") + F.size("by_field")).cast("long").alias("n_spans"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
