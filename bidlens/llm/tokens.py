@@ -41,7 +41,7 @@ CACHED_PIECES = 400_000
 # How byte-level vocabularies write a space.
 SPACE = "\u0120"
 
-PIECES_AT_ONCE = 2000
+PIECES_AT_ONCE = 200
 
 BLOCK_SCHEMA = (
     "shard int, block int, n_ids long, doc_ids array<long>, width int, ids binary, "
@@ -108,6 +108,8 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
+        # What was known before the last change of tables. Pieces still in use move on, the others go with the next change.
+        self.earlier: dict[bytes, bytes] = {}
         # Pieces that end in white space. Tokenizers may join it with a space after it.
         self.open_ended: set[bytes] = set()
         words = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -142,11 +144,14 @@ class TextEncoder:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as a little-endian array."""
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-            self.open_ended.clear()
-        known = self.known
+            self.known, self.earlier = {}, self.known
+            self.open_ended.intersection_update(self.earlier)
+        known, earlier = self.known, self.earlier
         cut = [(b"\xff" + t).split(b" ") for t in texts]
-        self._learn([p for p in {p for pieces in cut for p in pieces} if p not in known])
+        missing = set().union(*cut).difference(known)
+        again = missing.intersection(earlier)
+        known.update(zip(again, map(earlier.__getitem__, again), strict=True))
+        self._learn(list(missing - again))
         return [
             b"".join(map(known.__getitem__, pieces)) if self.open_ended.isdisjoint(pieces[:-1])
             else self._encode([text.decode()])[0].tobytes()
