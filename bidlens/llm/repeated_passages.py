@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ SHINGLE_WORDS = 5
 SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 # Common shingles of two paragraphs at a similarity of 80 %: 18 / 22 is above it, 17 / 23 below.
 COMMON = 18
+# So many choice keys, some 20 MB, are never taken in parts.
+KEYS_AT_ONCE = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,18 +133,18 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(run, fields)
 
 
-def _choices(paragraphs: DataFrame, smallest: int) -> DataFrame:
-    """(digest, key) for the choice keys of paragraphs with their shingles."""
+def _choices(paragraphs: DataFrame, smallest: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """(digest, key) for the choice keys of paragraphs with their shingles: those of one of ``parts`` equal parts of all keys."""
     fields = "digest long, key long"
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
-                part = batch.slice(at, 2_000)
-                keys = choice_keys(part.column("shingles").flatten().to_numpy().reshape(-1, SHINGLES), smallest)
-                digests = np.repeat(part.column("digest").to_numpy(), keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(keys.ravel())], schema=schema)
+                rows = batch.slice(at, 2_000)
+                keys = choice_keys(rows.column("shingles").flatten().to_numpy().reshape(-1, SHINGLES), smallest)
+                row, place = np.nonzero(keys.view(np.uint64) % np.uint64(parts) == np.uint64(part))
+                yield pa.RecordBatch.from_arrays([pa.array(rows.column("digest").to_numpy()[row]), pa.array(keys[row, place])], schema=schema)
 
     return paragraphs.select("digest", "shingles").mapInArrow(run, fields)
 
@@ -153,16 +156,30 @@ def _shared(keys: DataFrame, path: str) -> DataFrame:
     return keys.join(materialize(shared.select("key", "lo"), path), "key").select("digest", "lo")
 
 
+def key_parts(paragraphs: int, close: int) -> int:
+    """In how many parts to take the choice keys of ``close`` paragraphs, so that none has many more keys than all paragraphs have runs."""
+    runs = SHINGLES - COMMON + 1
+    return max(1, ceil(close * comb(SHINGLES, COMMON) / max(KEYS_AT_ONCE, paragraphs * runs)))
+
+
 def _links(paragraphs: DataFrame, folder: str) -> DataFrame:
     """Digest pairs (hi, lo) that tie all alike paragraphs together."""
-    by_run = _shared(paragraphs.select("digest", F.explode("runs").alias("key")), f"{folder}/runs")
+
+    def stored(keys: DataFrame, name: str) -> DataFrame:
+        pairs = _shared(keys, f"{folder}/{name}").where("digest != lo").select(F.col("digest").alias("hi"), "lo")
+        return materialize(pairs.distinct(), f"{folder}/{name}_links")
+
+    links = stored(paragraphs.select("digest", F.explode("runs").alias("key")), "runs")
     close = materialize(paragraphs.where("size(shingles) > 0").select("digest", "shingles").dropDuplicates(["digest"]), f"{folder}/repeats")
-    # Alike ones share such keys of their smallest shingles too. Few others do, so few get all their keys.
+    # Alike ones share such keys of their smallest shingles too. Where few others do, few get all their keys.
     for smallest in (4, 8):
         others = _shared(_choices(close, smallest), f"{folder}/keys{smallest}").select("digest").distinct()
         close = materialize(close.join(others, "digest"), f"{folder}/close{smallest}")
-    by_choice = _shared(_choices(close, SHINGLES), f"{folder}/choices")
-    return by_run.unionByName(by_choice).where("digest != lo").select(F.col("digest").alias("hi"), "lo").distinct()
+    # All keys at once would take many times the size of the texts.
+    parts = key_parts(paragraphs.count(), close.count())
+    for part in range(parts):
+        links = links.unionByName(stored(_choices(close, SHINGLES, part, parts), f"choices{part}"))
+    return links.distinct()
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
