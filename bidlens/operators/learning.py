@@ -131,6 +131,19 @@ def _numbered(values: DataFrame, column: str, path: str) -> DataFrame:
     return parts.join(starts, "_part").select(column, number.cast("int").alias(f"{column}_number"))
 
 
+def largest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's ``count`` largest scores, largest first, the first of equals first. Sorts no others."""
+    rest = scores.shape[1] - count
+    if rest <= 0:
+        return np.argsort(-scores, 1, kind="stable")
+    least = np.partition(scores, rest, 1)[:, rest]
+    order = np.empty((len(scores), count), int)
+    for places, row, bound in zip(order, scores, least, strict=True):
+        near = np.flatnonzero(row >= bound)
+        places[:] = near[np.argsort(-row[near], kind="stable")[:count]]
+    return order
+
+
 @dataclass
 class AppTaste:
     """Vectors of users (user_id, vector, used: the numbers of their apps) and apps (appid, appid_number, vector)."""
@@ -155,7 +168,7 @@ class AppTaste:
                     scores = np.array(part["vector"].tolist(), float) @ factors.T
                     for row, used in zip(scores, part["used"], strict=True):
                         row[place[np.asarray(used)]] = -np.inf
-                    order = np.argsort(-scores, 1, kind="stable")[:, :count]
+                    order = largest(scores, count)
                     top = np.take_along_axis(scores, order, 1)
                     yield pd.DataFrame({
                         "user_id": part["user_id"], "vector": part["vector"],

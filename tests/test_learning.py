@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -183,3 +184,17 @@ def test_planted_shift_is_found(spark):
         ("launched", hours[0], hours[39], 0), ("launched", hours[40], hours[-1], 5600), ("steady", hours[0], hours[-1], 4800),
     ]
     assert got[1].traffic_share == pytest.approx(100 / 1150)
+
+
+def test_largest_scores_are_found_without_sorting_all():
+    rng = np.random.default_rng(3)
+    for apps, count in ((0, 10), (5, 10), (10, 10), (11, 10), (300, 10)):
+        scores = rng.integers(0, 40, (50, apps)).astype(float)
+        scores[rng.random(scores.shape) < 0.3] = -np.inf
+        assert (learning.largest(scores, count) == np.argsort(-scores, 1, kind="stable")[:, :count]).all()
+    scores = rng.random((200, 50_000))
+    began = time.process_time()
+    np.argsort(-scores, 1, kind="stable")
+    sorted_all = time.process_time()
+    learning.largest(scores, 10)
+    assert time.process_time() - sorted_all < (sorted_all - began) / 2
